@@ -34,6 +34,23 @@ def write_day_partitioned(df: DataFrame, path: str, extra_partitions: tuple[str,
     )
 
 
+def write_batch_days(df: DataFrame, lake_path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows into ``<lake>/batch_id=<id>/``, split by day.
+
+    The batch folder is replaced as a whole, so a replayed batch overwrites
+    its earlier attempt (including days that attempt wrote) and never adds
+    rows; other batches are untouched. Rows are clustered by day first, so
+    each day of the batch is one file written in parallel with the others.
+    """
+    (
+        df.drop("batch_id")
+        .repartition(*DAY_PARTITIONS)
+        .write.mode("overwrite")
+        .partitionBy(*DAY_PARTITIONS)
+        .parquet(f"{lake_path}/batch_id={int(batch_id)}")
+    )
+
+
 def init_lake(spark: SparkSession, path: str) -> None:
     """Create an empty lake folder with the lake schema, so readers find it."""
     spark.createDataFrame([], LAKE_TXNS).write.mode("append").parquet(path)
