@@ -56,10 +56,19 @@ def dedupe_transactions(curated: DataFrame) -> DataFrame:
     return keep_first(curated, BUSINESS_KEY, ("seq",))
 
 
+# Order that picks the kept copy of a business key in the lake: lowest seq,
+# then the other columns, so copies that share a seq are settled the same way
+# on every run.
+LAKE_KEEP_ORDER = (
+    "seq", "batch_id", "year", "month", "day", "merchant_city", "merchant_state", "zip", "is_fraud_label",
+    "is_fraud_flag", "exchange_rate", "amount_vnd", "event_ts",
+)
+
+
 def lake_base_rows(lake: DataFrame) -> DataFrame:
     """Lake rows that reports count: user present, one per business key, lowest seq.
 
     Rows from unreadable messages (no user) and copies written by retried or
     overlapping batches are left out.
     """
-    return keep_first(lake.filter(F.col("user_id").isNotNull()), BUSINESS_KEY, ("seq", "batch_id"))
+    return keep_first(lake.filter(F.col("user_id").isNotNull()), BUSINESS_KEY, LAKE_KEEP_ORDER)

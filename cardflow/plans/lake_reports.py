@@ -21,7 +21,10 @@ base AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
       PARTITION BY user_id, card_id, txn_date, txn_time, amount_usd, merchant_name
-      ORDER BY seq, batch_id) AS rn
+      ORDER BY seq NULLS FIRST, batch_id NULLS FIRST, year NULLS FIRST, month NULLS FIRST, day NULLS FIRST,
+               merchant_city NULLS FIRST, merchant_state NULLS FIRST, zip NULLS FIRST,
+               is_fraud_label NULLS FIRST, is_fraud_flag NULLS FIRST, exchange_rate NULLS FIRST,
+               amount_vnd NULLS FIRST, event_ts NULLS FIRST) AS rn
     FROM lake_txns WHERE user_id IS NOT NULL) t
   WHERE rn = 1)
 """
