@@ -112,11 +112,6 @@ def _bucket(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(_BUCKET_MICROS)).cast("bigint")
 
 
-def _broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def lookup_rate(
     df: DataFrame,
     ts_col: str,
@@ -144,12 +139,16 @@ def lookup_rate(
         F.col("valid_to").alias("_to"),
         F.col("rate").alias("_rate"),
     )
-    # The bucket of the open last interval: one value from the small rate table.
-    last = iv.filter(F.col("valid_to").isNull()).select(start_b.alias("b")).first()
+    # One pass over the small interval table gives its size (checked before
+    # broadcasting) and the bucket of the open last interval.
+    meta = pieces.agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("_to").isNull(), F.col("_bucket"))).alias("last")
+    ).first()
     ts = F.col(ts_col)
-    bucket = _bucket(ts) if last is None else F.least(_bucket(ts), F.lit(last["b"]))
+    bucket = _bucket(ts) if meta["last"] is None else F.least(_bucket(ts), F.lit(meta["last"]))
     keyed = df.withColumn("_bucket", bucket)
-    pieces = _broadcast_if_small(pieces, max_broadcast_rows)
+    if meta["n"] <= max_broadcast_rows:
+        pieces = F.broadcast(pieces)
     cond = (
         (keyed["_bucket"] == pieces["_bucket"])
         & (ts >= pieces["_from"])

@@ -12,10 +12,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def balance_partitions(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when a scan yields fewer tasks than cores.
+
+    A large table arrives as many files and row groups, so its scan is
+    already parallel and this adds nothing. A table stored as a single row
+    group would otherwise be parsed by one task; a round-robin repartition
+    shares the parsing among all cores for the price of one small shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables from ``data_dir`` with its fixed schema."""
     apply_settings(spark)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return balance_partitions(df) if name in ("txn_messages", "rate_polls") else df
 
 
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -41,4 +54,4 @@ def read_card_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical transaction file as parsed text rows (all columns strings)."""
     apply_settings(spark)
     df = spark.read.schema(CARD_HISTORY).parquet(table_path(data_dir, "card_history"))
-    return df.select(*RECORD_COLUMNS)
+    return balance_partitions(df.select(*RECORD_COLUMNS))
