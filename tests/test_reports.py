@@ -5,11 +5,26 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from cardflow.plans import history, lake_reports, transactions
+from cardflow.plans import history, lake_reports, rates, transactions
 
 TABLES = ["txn_messages", "card_history", "lake_txns", "rate_messages", "rate_polls"]
 
 CHECKS = {
+    "decode_transaction_messages": (transactions.decode_transaction_messages, transactions.DECODE_TRANSACTION_MESSAGES_SQL),
+    "curate_transaction_rows": (transactions.curate_transaction_rows, transactions.CURATE_TRANSACTION_ROWS_SQL),
+    "dedupe_transactions": (transactions.dedupe_transactions, transactions.DEDUPE_TRANSACTIONS_SQL),
+    "late_arrivals_by_day": (transactions.late_arrivals_by_day, transactions.LATE_ARRIVALS_BY_DAY_SQL),
+    "repeated_transactions_report": (transactions.repeated_transactions_report, transactions.REPEATED_TRANSACTIONS_REPORT_SQL),
+    "stream_lake_reconciliation": (transactions.stream_lake_reconciliation, transactions.STREAM_LAKE_RECONCILIATION_SQL),
+    "convert_at_latest_rate": (transactions.convert_at_latest_rate, transactions.CONVERT_AT_LATEST_RATE_SQL),
+    "convert_as_of_event_time": (transactions.convert_as_of_event_time, transactions.CONVERT_AS_OF_EVENT_TIME_SQL),
+    "convert_as_of_arrival_time": (transactions.convert_as_of_arrival_time, transactions.CONVERT_AS_OF_ARRIVAL_TIME_SQL),
+    "latest_rates": (rates.latest_rates, rates.LATEST_RATES_SQL),
+    "rate_validity_intervals": (rates.rate_validity_intervals, rates.RATE_VALIDITY_INTERVALS_SQL),
+    "daily_rate_ohlc": (rates.daily_rate_ohlc, rates.DAILY_RATE_OHLC_SQL),
+    "rate_feed_gaps": (rates.rate_feed_gaps, rates.RATE_FEED_GAPS_SQL),
+    "rate_changes": (rates.rate_changes, rates.RATE_CHANGES_SQL),
+    "rate_quotes_out_of_order": (rates.rate_quotes_out_of_order, rates.RATE_QUOTES_OUT_OF_ORDER_SQL),
     "volume_by_hour": (lake_reports.volume_by_hour, lake_reports.VOLUME_BY_HOUR_SQL),
     "abnormal_volume_slots": (lake_reports.abnormal_volume_slots, lake_reports.ABNORMAL_VOLUME_SLOTS_SQL),
     "top_cities_by_value": (lake_reports.top_cities_by_value, lake_reports.TOP_CITIES_BY_VALUE_SQL),
