@@ -92,3 +92,39 @@ def test_replayed_batch_adds_nothing(spark, sf_small, history, scratch):
     sink(batch, 1)
     lake = read_lake(spark, f"{root}/lake")
     assert lake.count() == before and lake.filter(F.col("batch_id") == 1).count() == 0
+
+
+def test_incremental_results_equal_batch(spark, sf_small, history, scratch):
+    from cardflow.functions.cleaning import state_or_unknown
+    from cardflow.plans import streams as S
+    from cardflow.streaming.results import KeyedRecompute, PartialAggregate
+
+    landing = f"{scratch}/landing"
+    _land(landing, f"{sf_small}/txn_messages.parquet", 3)
+    root = f"{scratch}/results"
+    hourly = PartialAggregate(f"{root}/hourly", S._hourly_partial, S._hourly_merge)
+    state = PartialAggregate(f"{root}/state", S._state_partial, S._state_merge)
+    loss = PartialAggregate(f"{root}/loss", S._loss_partial, S._loss_merge)
+    alerts = KeyedRecompute(f"{root}/runs", f"{root}/lake", ["user_id"], S._user_runs,
+                            touched=lambda rows: rows.filter(F.col("event_ts").isNotNull()))
+    bursts = KeyedRecompute(f"{root}/bursts", f"{root}/lake", ["user_id", "card_id"], S._card_bursts,
+                            touched=lambda rows: rows.filter((F.col("is_fraud_flag") == 1) & F.col("event_ts").isNotNull()))
+    run_curation(spark, landing, root, rate_history=history, hooks=[hourly, state, loss, alerts, bursts],
+                 max_files_per_trigger=1)
+    assert read_audit(spark, root).count() == 3
+
+    rows = _expected(spark, sf_small, history).cache()
+    timed = rows.filter(F.col("event_ts").isNotNull())
+
+    def same(a, b):
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    want_hourly = S._hourly_merge(S._hourly_partial(rows))
+    same(hourly.result(spark).select(*want_hourly.columns), want_hourly)
+    want_state = rows.groupBy(state_or_unknown("merchant_state").alias("state")).agg(
+        F.count(F.lit(1)).alias("txn_count"), F.count(F.when(F.col("is_fraud_flag") == 1, 1)).alias("fraud_count"))
+    same(state.result(spark).select("state", "txn_count", "fraud_count"), want_state)
+    want_loss = S._loss_merge(S._loss_partial(rows))
+    same(loss.result(spark).select(*want_loss.columns), want_loss)
+    same(alerts.result(spark, S.RUN_ALERT_SCHEMA), S._user_runs(timed))
+    same(bursts.result(spark, S.BURST_SCHEMA), S._card_bursts(rows))
