@@ -25,8 +25,9 @@ def write_day_partitioned(df: DataFrame, path: str, extra_partitions: tuple[str,
     the same rows replace its own output instead of appending to it.
     """
     keys = [*DAY_PARTITIONS, *extra_partitions]
+    tasks = df.sparkSession.sparkContext.defaultParallelism
     (
-        df.repartition(*keys)
+        df.repartition(tasks, *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -42,9 +43,12 @@ def write_batch_days(df: DataFrame, lake_path: str, batch_id: int) -> None:
     rows; other batches are untouched. Rows are clustered by day first, so
     each day of the batch is one file written in parallel with the others.
     """
+    # An explicit task count keeps adaptive execution from merging the small
+    # per-day partitions into a few tasks that would write the files serially.
+    tasks = df.sparkSession.sparkContext.defaultParallelism
     (
         df.drop("batch_id")
-        .repartition(*DAY_PARTITIONS)
+        .repartition(tasks, *DAY_PARTITIONS)
         .write.mode("overwrite")
         .partitionBy(*DAY_PARTITIONS)
         .parquet(f"{lake_path}/batch_id={int(batch_id)}")
