@@ -11,7 +11,7 @@ from cardflow.operators.curate import curate, keep_first
 from cardflow.schemas import BUSINESS_KEY, DAY_PARTITIONS, LAKE_ROW_COLUMNS
 from cardflow.session import run_dir
 from cardflow.sources.encode import encode_transactions, publish_messages
-from cardflow.sources.sinks import export_csv, with_day_partitions, write_day_partitioned
+from cardflow.sources.sinks import with_day_partitions, write_day_partitioned
 from cardflow.sources.tables import read_card_history, read_table
 
 
@@ -121,7 +121,7 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_pseudo_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four behavioural segments of historical transactions, exported as CSV with features."""
     labelled = _labelled(spark, data_dir)
-    export_csv(labelled, f"{run_dir(spark, 'segments')}/pseudo_users_csv")
+    segments.export_segments(labelled, f"{run_dir(spark, 'segments')}/pseudo_users_csv")
     return labelled
 
 

@@ -407,3 +407,40 @@ FROM lake_txns WHERE user_id IS NOT NULL
 GROUP BY user_id, card_id, txn_date, txn_time, amount_usd, merchant_name
 HAVING count(DISTINCT batch_id) >= 2
 """
+
+
+def fraud_trend_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly transaction and fraud counts, fraud rate and its change from the previous month with data."""
+    out = reports.fraud_trend(base_rows(spark, data_dir), "month")
+    return out.select(F.col("day").alias("month"), "txn_count", "fraud_count", "fraud_rate", "rate_change")
+
+
+FRAUD_TREND_BY_MONTH_SQL = f"""
+WITH {BASE_ROWS_SQL},
+d AS (SELECT date_trunc('month', event_ts)::DATE AS month, count(*)::BIGINT AS txn_count,
+             count(*) FILTER (WHERE is_fraud_flag = 1)::BIGINT AS fraud_count
+      FROM base WHERE event_ts IS NOT NULL GROUP BY 1),
+r AS (SELECT *, fraud_count::DOUBLE / txn_count AS fraud_rate FROM d)
+SELECT *, fraud_rate - lag(fraud_rate) OVER (ORDER BY month) AS rate_change FROM r ORDER BY month
+"""
+
+
+def fraud_loss_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud loss in USD and VND per merchant state ('UNKNOWN' when blank) and its share of the state's value."""
+    base = base_rows(spark, data_dir)
+    out = reports.fraud_loss(base, by=[state_or_unknown("merchant_state").alias("state")])
+    return out.select("state", "fraud_usd", "fraud_vnd", "total_usd", "total_vnd", "usd_share", "vnd_share")
+
+
+FRAUD_LOSS_BY_STATE_SQL = f"""
+WITH {BASE_ROWS_SQL},
+t AS (SELECT CASE WHEN merchant_state IS NULL OR regexp_matches(merchant_state, '^\\s*$') THEN 'UNKNOWN'
+                  ELSE merchant_state END AS state,
+             coalesce(sum(amount_usd) FILTER (WHERE is_fraud_flag = 1), 0)::DECIMAL(38,2) AS fraud_usd,
+             coalesce(sum(amount_vnd) FILTER (WHERE is_fraud_flag = 1), 0)::DECIMAL(38,6) AS fraud_vnd,
+             coalesce(sum(amount_usd), 0)::DECIMAL(38,2) AS total_usd,
+             coalesce(sum(amount_vnd), 0)::DECIMAL(38,6) AS total_vnd
+      FROM base GROUP BY 1)
+SELECT *, CASE WHEN total_usd <> 0 THEN (fraud_usd / total_usd)::DOUBLE END AS usd_share,
+          CASE WHEN total_vnd <> 0 THEN (fraud_vnd / total_vnd)::DOUBLE END AS vnd_share FROM t
+"""

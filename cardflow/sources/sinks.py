@@ -8,6 +8,28 @@ from pyspark.sql import functions as F
 from cardflow.schemas import DAY_PARTITIONS, LAKE_TXNS
 
 
+# Column names of the curated lake in the CSV layout downstream tools expect,
+# in file order, keyed by the engine's names.
+CSV_LAYOUT = [
+    ("user_id", "User"),
+    ("card_id", "Card"),
+    ("txn_date", "Transaction_Date"),
+    ("txn_time", "Transaction_Time"),
+    ("year", "Year"),
+    ("month", "Month"),
+    ("day", "Day"),
+    ("merchant_name", "Merchant Name"),
+    ("merchant_city", "Merchant City"),
+    ("merchant_state", "Merchant State"),
+    ("zip", "Zip"),
+    ("amount_usd", "Amount_USD"),
+    ("is_fraud_label", "Is Fraud?"),
+    ("is_fraud_flag", "Is_Fraud_Flag"),
+    ("exchange_rate", "Exchange_Rate"),
+    ("amount_vnd", "Amount_VND"),
+]
+
+
 def with_day_partitions(df: DataFrame) -> DataFrame:
     """Copy year, month and day text into the partition columns.
 
@@ -17,6 +39,36 @@ def with_day_partitions(df: DataFrame) -> DataFrame:
     return df.withColumns({"p_year": F.col("year"), "p_month": F.col("month"), "p_day": F.col("day")})
 
 
+def partition_keys(df: DataFrame) -> DataFrame:
+    """Alias of ``with_day_partitions``: add p_year, p_month, p_day."""
+    return with_day_partitions(df)
+
+
+def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write curated rows into day partitions as Parquet, or as CSV in the downstream layout.
+
+    CSV files carry a header and the columns of ``CSV_LAYOUT``; days are
+    replaced as written (dynamic overwrite), so a rerun does not add rows.
+    """
+    rows = with_day_partitions(df) if "p_year" not in df.columns else df
+    if fmt == "parquet":
+        write_day_partitioned(rows, path)
+        return
+    if fmt != "csv":
+        raise ValueError(f"unknown format {fmt!r}")
+    cols = [F.col(c).alias(name) for c, name in CSV_LAYOUT] + [F.col(p) for p in DAY_PARTITIONS]
+    tasks = df.sparkSession.sparkContext.defaultParallelism
+    (
+        rows.select(*cols)
+        .repartition(tasks, *DAY_PARTITIONS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("header", True)
+        .partitionBy(*DAY_PARTITIONS)
+        .csv(path)
+    )
+
+
 def write_day_partitioned(df: DataFrame, path: str, extra_partitions: tuple[str, ...] = ()) -> None:
     """Write rows into day partitions, replacing only the partitions written.
 

@@ -33,3 +33,17 @@ def read_file_stream(
         reader = reader.option("pathGlobFilter", name)
         path = folder
     return reader.parquet(path)
+
+
+def read_transaction_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The transaction changelog as a stream of ``seq, ingest_ts, value`` rows."""
+    from cardflow.schemas import TXN_MESSAGES
+
+    return read_file_stream(spark, source, TXN_MESSAGES, max_files_per_trigger)
+
+
+def read_rate_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rate changelog as a stream of ``seq, ingest_ts, key, value`` rows, from its first message."""
+    from cardflow.schemas import RATE_MESSAGES
+
+    return read_file_stream(spark, source, RATE_MESSAGES, max_files_per_trigger)

@@ -35,6 +35,8 @@ CHECKS = {
     "rapid_transaction_runs": (lake_reports.rapid_transaction_runs, lake_reports.RAPID_TRANSACTION_RUNS_SQL),
     "fraud_trend": (lake_reports.fraud_trend, lake_reports.FRAUD_TREND_SQL),
     "fraud_loss": (lake_reports.fraud_loss, lake_reports.FRAUD_LOSS_SQL),
+    "fraud_trend_by_month": (lake_reports.fraud_trend_by_month, lake_reports.FRAUD_TREND_BY_MONTH_SQL),
+    "fraud_loss_by_state": (lake_reports.fraud_loss_by_state, lake_reports.FRAUD_LOSS_BY_STATE_SQL),
     "fraud_loss_by_month": (lake_reports.fraud_loss_by_month, lake_reports.FRAUD_LOSS_BY_MONTH_SQL),
     "daily_lake_summary": (lake_reports.daily_lake_summary, lake_reports.DAILY_LAKE_SUMMARY_SQL),
     "online_vs_in_person": (lake_reports.online_vs_in_person, lake_reports.ONLINE_VS_IN_PERSON_SQL),
