@@ -12,7 +12,8 @@ from cardflow.schemas import BUSINESS_KEY, DAY_PARTITIONS, LAKE_ROW_COLUMNS
 from cardflow.session import run_dir
 from cardflow.sources.encode import encode_transactions, publish_messages
 from cardflow.sources.sinks import with_day_partitions, write_day_partitioned
-from cardflow.sources.tables import read_card_history, read_table
+from cardflow.sources.streams import read_transaction_stream
+from cardflow.sources.tables import read_card_history, read_table, table_path
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,10 +143,25 @@ def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_incoming_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream transactions labelled with the segment model fitted on the historical file."""
+    """Label arriving stream transactions with the segment model fitted on the historical file.
+
+    The model is fitted once (batch); the transaction changelog is then read
+    as a stream, decoded, given the same features, labelled by the model in
+    each micro-batch and appended to a labelled table with the file sink.
+    """
     model = segments.fit_segments(_features(spark, data_dir), k=4, seed=42)
-    decoded = messages.decode_transactions(read_table(spark, data_dir, "txn_messages"), keep=("seq",))
-    labelled = model.assign(segments.transaction_features(decoded))
-    return labelled.select(
+    root = run_dir(spark, "segment_incoming")
+    stream = read_transaction_stream(spark, table_path(data_dir, "txn_messages"))
+    decoded = messages.decode_transactions(stream, keep=("seq",))
+    labelled = model.assign(segments.transaction_features(decoded)).select(
         "seq", "user_id", "card_id", "amount_usd", "hour", "chip", "is_error", "is_fraud", "pseudo_user"
     )
+    (
+        labelled.writeStream.format("parquet")
+        .option("path", f"{root}/labelled")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    return spark.read.schema(labelled.schema).parquet(f"{root}/labelled")
