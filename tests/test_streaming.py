@@ -128,3 +128,30 @@ def test_incremental_results_equal_batch(spark, sf_small, history, scratch):
     same(loss.result(spark).select(*want_loss.columns), want_loss)
     same(alerts.result(spark, S.RUN_ALERT_SCHEMA), S._user_runs(timed))
     same(bursts.result(spark, S.BURST_SCHEMA), S._card_bursts(rows))
+
+
+def test_rate_stream_resumes_without_loss_or_repeats(spark, sf_small, scratch):
+    landing = f"{scratch}/rates"
+    paths = _land(landing, f"{sf_small}/rate_messages.parquet", 2)
+    os.makedirs(f"{scratch}/held")
+    held = os.path.join(f"{scratch}/held", os.path.basename(paths[1]))
+    os.rename(paths[1], held)
+    ingest_rate_stream(spark, landing, f"{scratch}/history", f"{scratch}/ck")
+    os.rename(held, paths[1])
+    ingest_rate_stream(spark, landing, f"{scratch}/history", f"{scratch}/ck")
+    ingest_rate_stream(spark, landing, f"{scratch}/history", f"{scratch}/ck")
+    got = read_rate_history(spark, f"{scratch}/history")
+    want = rates.valid_quotes(read_table(spark, sf_small, "rate_messages"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_backfill_rerun_replaces_its_days(spark, sf_small, scratch):
+    from cardflow.sources.sinks import with_day_partitions, write_day_partitioned
+
+    rows = with_day_partitions(curate(messages.decode_transactions(read_table(spark, sf_small, "txn_messages"))))
+    rows = rows.drop("ingest_ts")
+    path = f"{scratch}/lake"
+    write_day_partitioned(rows, path)
+    first = spark.read.parquet(path).count()
+    write_day_partitioned(rows, path)
+    assert spark.read.parquet(path).count() == first == rows.count()
