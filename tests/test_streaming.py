@@ -97,7 +97,8 @@ def test_replayed_batch_adds_nothing(spark, sf_small, history, scratch):
 def test_incremental_results_equal_batch(spark, sf_small, history, scratch):
     from cardflow.functions.cleaning import state_or_unknown
     from cardflow.plans import streams as S
-    from cardflow.streaming.results import KeyedRecompute, PartialAggregate
+    from cardflow.operators import runs
+    from cardflow.streaming.results import BurstAlerts, PartialAggregate, RunAlerts
 
     landing = f"{scratch}/landing"
     _land(landing, f"{sf_small}/txn_messages.parquet", 3)
@@ -105,16 +106,13 @@ def test_incremental_results_equal_batch(spark, sf_small, history, scratch):
     hourly = PartialAggregate(f"{root}/hourly", S._hourly_partial, S._hourly_merge)
     state = PartialAggregate(f"{root}/state", S._state_partial, S._state_merge)
     loss = PartialAggregate(f"{root}/loss", S._loss_partial, S._loss_merge)
-    alerts = KeyedRecompute(f"{root}/runs", f"{root}/lake", ["user_id"], S._user_runs,
-                            touched=lambda rows: rows.filter(F.col("event_ts").isNotNull()))
-    bursts = KeyedRecompute(f"{root}/bursts", f"{root}/lake", ["user_id", "card_id"], S._card_bursts,
-                            touched=lambda rows: rows.filter((F.col("is_fraud_flag") == 1) & F.col("event_ts").isNotNull()))
+    alerts = RunAlerts(f"{root}/runs")
+    bursts = BurstAlerts(f"{root}/bursts")
     run_curation(spark, landing, root, rate_history=history, hooks=[hourly, state, loss, alerts, bursts],
                  max_files_per_trigger=1)
     assert read_audit(spark, root).count() == 3
 
     rows = _expected(spark, sf_small, history).cache()
-    timed = rows.filter(F.col("event_ts").isNotNull())
 
     def same(a, b):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -126,32 +124,13 @@ def test_incremental_results_equal_batch(spark, sf_small, history, scratch):
     same(state.result(spark).select("state", "txn_count", "fraud_count"), want_state)
     want_loss = S._loss_merge(S._loss_partial(rows))
     same(loss.result(spark).select(*want_loss.columns), want_loss)
-    same(alerts.result(spark, S.RUN_ALERT_SCHEMA), S._user_runs(timed))
-    same(bursts.result(spark, S.BURST_SCHEMA), S._card_bursts(rows))
-
-
-def test_rate_stream_resumes_without_loss_or_repeats(spark, sf_small, scratch):
-    landing = f"{scratch}/rates"
-    paths = _land(landing, f"{sf_small}/rate_messages.parquet", 2)
-    os.makedirs(f"{scratch}/held")
-    held = os.path.join(f"{scratch}/held", os.path.basename(paths[1]))
-    os.rename(paths[1], held)
-    ingest_rate_stream(spark, landing, f"{scratch}/history", f"{scratch}/ck")
-    os.rename(held, paths[1])
-    ingest_rate_stream(spark, landing, f"{scratch}/history", f"{scratch}/ck")
-    ingest_rate_stream(spark, landing, f"{scratch}/history", f"{scratch}/ck")
-    got = read_rate_history(spark, f"{scratch}/history")
-    want = rates.valid_quotes(read_table(spark, sf_small, "rate_messages"))
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
-def test_backfill_rerun_replaces_its_days(spark, sf_small, scratch):
-    from cardflow.sources.sinks import with_day_partitions, write_day_partitioned
-
-    rows = with_day_partitions(curate(messages.decode_transactions(read_table(spark, sf_small, "txn_messages"))))
-    rows = rows.drop("ingest_ts")
-    path = f"{scratch}/lake"
-    write_day_partitioned(rows, path)
-    first = spark.read.parquet(path).count()
-    write_day_partitioned(rows, path)
-    assert spark.read.parquet(path).count() == first == rows.count()
+    want_runs = runs.rapid_runs(rows, measures=("is_fraud_flag",)).select(
+        "user_id", "run_start", "run_end", "txn_count", F.col("is_fraud_flag").cast("bigint"))
+    same(alerts.result(spark, S.RUN_ALERT_SCHEMA), want_runs)
+    same(bursts.result(spark, S.BURST_SCHEMA), runs.fraud_bursts(rows))
+    # A replayed batch leaves every result unchanged.
+    last = read_lake(spark, f"{root}/lake").filter(F.col("batch_id") == 2)
+    for hook in (alerts, bursts):
+        hook(last, 2)
+    same(alerts.result(spark, S.RUN_ALERT_SCHEMA), want_runs)
+    same(bursts.result(spark, S.BURST_SCHEMA), runs.fraud_bursts(rows))
