@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from cardflow.operators import history, messages, rates, segments
 from cardflow.operators.curate import curate, keep_first
+from cardflow.plans.transactions import CURATED_SQL, DECODED_SQL, VALID_QUOTES_SQL
 from cardflow.schemas import BUSINESS_KEY, DAY_PARTITIONS, LAKE_ROW_COLUMNS
 from cardflow.session import run_dir
 from cardflow.sources.encode import encode_transactions, publish_messages
@@ -45,6 +46,20 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return z.select("user_id", "card_id", "amount_z", "hour_z", "chip_z", "error_z")
 
 
+STANDARDIZE_FEATURES_SQL = f"""
+WITH f AS ({TRANSACTION_FEATURES_SQL}),
+r AS (SELECT * FROM f WHERE amount_usd IS NOT NULL AND hour IS NOT NULL),
+s AS (SELECT avg(amount_usd) ma, stddev_pop(amount_usd) sa, avg(hour) mh, stddev_pop(hour) sh,
+             avg(chip) mc, stddev_pop(chip) sc, avg(is_error) me, stddev_pop(is_error) se FROM r)
+SELECT user_id, card_id,
+  CASE WHEN sa > 0 THEN (amount_usd - ma) / sa ELSE 0 END::DOUBLE AS amount_z,
+  CASE WHEN sh > 0 THEN (hour - mh) / sh ELSE 0 END::DOUBLE AS hour_z,
+  CASE WHEN sc > 0 THEN (chip - mc) / sc ELSE 0 END::DOUBLE AS chip_z,
+  CASE WHEN se > 0 THEN (is_error - me) / se ELSE 0 END::DOUBLE AS error_z
+FROM r, s
+"""
+
+
 def _fraud_rates_sql(by: str, name: str) -> str:
     return f"""
 WITH f AS ({TRANSACTION_FEATURES_SQL})
@@ -165,3 +180,32 @@ def segment_incoming_transactions(spark: SparkSession, data_dir: str) -> DataFra
         .awaitTermination()
     )
     return spark.read.schema(labelled.schema).parquet(f"{root}/labelled")
+
+
+# The backfill stated in plain SQL over ``card_history`` and ``rate_messages``:
+# the stream's cleaning rules applied to the file's rows.
+_HISTORY_DECODED_SQL = """
+decoded AS (SELECT NULL::BIGINT AS seq, NULL::TIMESTAMP AS ingest_ts, NULL::BLOB AS value, * FROM card_history)
+"""
+
+BACKFILL_LAKE_FROM_HISTORY_SQL = (
+    "WITH "
+    + CURATED_SQL.replace(DECODED_SQL, _HISTORY_DECODED_SQL)
+    + f""",
+{VALID_QUOTES_SQL},
+usd AS (SELECT * FROM quotes WHERE currency = 'USD'),
+kept AS (SELECT * FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY user_id, card_id, txn_date, txn_time, amount_usd, merchant_name
+    ORDER BY year NULLS FIRST, month NULLS FIRST, day NULLS FIRST, merchant_city NULLS FIRST,
+             merchant_state NULLS FIRST, zip NULLS FIRST, is_fraud_label NULLS FIRST) AS rn
+  FROM curated) WHERE rn = 1),
+rated AS (SELECT k.*, coalesce((SELECT u.rate FROM usd u WHERE u.ingest_ts <= k.event_ts
+                                ORDER BY u.ingest_ts DESC, u.seq DESC LIMIT 1), 25000)::DECIMAL(18,4) AS exchange_rate
+          FROM kept k)
+SELECT user_id, card_id, txn_date, txn_time, year, month, day, merchant_name, merchant_city, merchant_state, zip,
+       amount_usd, is_fraud_label, is_fraud_flag, exchange_rate, (amount_usd * exchange_rate)::DECIMAL(37,6) AS amount_vnd,
+       event_ts
+FROM rated
+"""
+)

@@ -225,3 +225,50 @@ SELECT seq, amount_usd, coalesce(r, 25000)::DECIMAL(18,4) AS exchange_rate,
        (amount_usd * coalesce(r, 25000)::DECIMAL(18,4))::DECIMAL(37,6) AS amount_vnd, ingest_ts
 FROM m
 """
+
+QUARANTINE_BAD_MESSAGES_SQL = """
+WITH t AS (SELECT seq, ingest_ts, value, try(decode(value)) AS txt FROM txn_messages)
+SELECT seq, ingest_ts, value,
+       CASE WHEN octet_length(value) = 0 THEN 'empty' WHEN txt IS NULL THEN 'not_utf8' ELSE 'not_object' END AS reason
+FROM t
+WHERE octet_length(value) = 0 OR txt IS NULL OR NOT json_valid(txt) OR json_type(txt) <> 'OBJECT'
+"""
+
+_FILL_FIELDS = [
+    ("User", "user_id"), ("Card", "card_id"), ("Year", "year"), ("Month", "month"), ("Day", "day"),
+    ("Time", "txn_time"), ("Amount", "amount"), ("Use Chip", "use_chip"), ("Merchant Name", "merchant_name"),
+    ("Merchant City", "merchant_city"), ("Merchant State", "merchant_state"), ("Zip", "zip"), ("MCC", "mcc"),
+    ("Errors?", "errors"), ("Is Fraud?", "is_fraud_label"),
+]
+
+FIELD_FILL_COUNTS_SQL = f"""
+WITH {CURATED_SQL}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{wire}' AS field, count(*) FILTER (WHERE {name} IS NULL)::BIGINT AS missing, "
+    f"count(*) FILTER (WHERE regexp_matches({name}, '^\\s*$'))::BIGINT AS blank, "
+    f"count(*) FILTER (WHERE NOT regexp_matches({name}, '^\\s*$'))::BIGINT AS filled FROM curated"
+    for wire, name in _FILL_FIELDS
+) + """
+UNION ALL
+SELECT 'amount_unparsed', 0, 0, count(*) FILTER (WHERE NOT regexp_matches(amount, '^\\s*$') AND amount_usd IS NULL)::BIGINT
+FROM curated
+UNION ALL
+SELECT 'event_time_invalid', 0, 0, count(*) FILTER (WHERE NOT regexp_matches(year, '^\\s*$') AND NOT regexp_matches(month, '^\\s*$')
+       AND NOT regexp_matches(day, '^\\s*$') AND NOT regexp_matches(txn_time, '^\\s*$') AND event_ts IS NULL)::BIGINT
+FROM curated
+"""
+
+# Cleaned stream rows, one per business key (lowest seq), converted at the
+# USD rate known on arrival: what the curation stream writes to the lake.
+STREAM_ROWS_SQL = f"""
+{CURATED_SQL}, {VALID_QUOTES_SQL},
+usd AS (SELECT * FROM quotes WHERE currency = 'USD'),
+kept AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, card_id, txn_date, txn_time, amount_usd, merchant_name
+                               ORDER BY seq) AS rn FROM curated) WHERE rn = 1),
+stream_rows AS (
+  SELECT k.*, coalesce((SELECT u.rate FROM usd u WHERE u.ingest_ts <= k.ingest_ts ORDER BY u.seq DESC LIMIT 1),
+                       25000)::DECIMAL(18,4) AS exchange_rate
+  FROM kept k),
+lake_rows AS (SELECT *, (amount_usd * exchange_rate)::DECIMAL(37,6) AS amount_vnd FROM stream_rows)
+"""

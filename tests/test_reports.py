@@ -5,11 +5,15 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from cardflow.plans import history, lake_reports, rates, transactions
+from cardflow.plans import history, lake_reports, rates, streams, transactions
 
 TABLES = ["txn_messages", "card_history", "lake_txns", "rate_messages", "rate_polls"]
 
 CHECKS = {
+    "quarantine_bad_messages": (transactions.quarantine_bad_messages, transactions.QUARANTINE_BAD_MESSAGES_SQL),
+    "field_fill_counts": (transactions.field_fill_counts, transactions.FIELD_FILL_COUNTS_SQL),
+    "standardize_features": (history.standardize_features, history.STANDARDIZE_FEATURES_SQL),
+    "backfill_lake_from_history": (history.backfill_lake_from_history, history.BACKFILL_LAKE_FROM_HISTORY_SQL),
     "decode_transaction_messages": (transactions.decode_transaction_messages, transactions.DECODE_TRANSACTION_MESSAGES_SQL),
     "curate_transaction_rows": (transactions.curate_transaction_rows, transactions.CURATE_TRANSACTION_ROWS_SQL),
     "dedupe_transactions": (transactions.dedupe_transactions, transactions.DEDUPE_TRANSACTIONS_SQL),
@@ -91,6 +95,29 @@ def test_matches_sql(spark, folder, duck, name):
     assert _sorted(got.collect()) == _sorted(want)
 
 
+STREAM_CHECKS = {
+    "stream_curate_transactions": (streams.stream_curate_transactions, streams.STREAM_CURATE_TRANSACTIONS_SQL),
+    "ingest_rate_stream": (streams.ingest_rate_stream, streams.INGEST_RATE_STREAM_SQL),
+    "stream_latest_rates": (streams.stream_latest_rates, streams.STREAM_LATEST_RATES_SQL),
+    "stream_reject_monitor": (streams.stream_reject_monitor, streams.STREAM_REJECT_MONITOR_SQL),
+    "stream_hourly_volume": (streams.stream_hourly_volume, streams.STREAM_HOURLY_VOLUME_SQL),
+    "stream_fraud_by_state": (streams.stream_fraud_by_state, streams.STREAM_FRAUD_BY_STATE_SQL),
+    "stream_daily_fraud_loss": (streams.stream_daily_fraud_loss, streams.STREAM_DAILY_FRAUD_LOSS_SQL),
+    "stream_rapid_run_alerts": (streams.stream_rapid_run_alerts, streams.STREAM_RAPID_RUN_ALERTS_SQL),
+    "stream_card_fraud_alerts": (streams.stream_card_fraud_alerts, streams.STREAM_CARD_FRAUD_ALERTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CHECKS))
+def test_stream_matches_sql(spark, sf_small, name):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf_small}/{t}.parquet'")
+    job, sql = STREAM_CHECKS[name]
+    assert _sorted(job(spark, sf_small).collect()) == _sorted(con.execute(sql).fetchall())
+
+
 def test_geography_subtotals_add_up(spark, sf_small):
     rows = lake_reports.fraud_by_geography(spark, sf_small).collect()
     total = [r for r in rows if r.level == "all"][0]
