@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardflow.functions.cleaning import event_time, parse_amount
 from cardflow.operators import audits, messages, rates

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardflow.operators.rates import latest_rates, valid_quotes
 from cardflow.schemas import RATE_MESSAGES

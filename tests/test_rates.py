@@ -2,7 +2,6 @@ import random
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from cardflow.operators import rates
 
