@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardflow.functions.cleaning import event_time, parse_amount
 from cardflow.operators import audits, messages, rates
@@ -271,3 +272,17 @@ stream_rows AS (
   FROM kept k),
 lake_rows AS (SELECT *, (amount_usd * exchange_rate)::DECIMAL(37,6) AS amount_vnd FROM stream_rows)
 """
+
+
+def reject_reasons_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable messages per arrival hour and reason, to tell a broken producer from a truncating link."""
+    rejects = messages.quarantine_messages(_messages(spark, data_dir), keep=("ingest_ts",))
+    return rejects.groupBy(F.date_trunc("hour", "ingest_ts").alias("hour_start"), "reason").agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+
+
+REJECT_REASONS_BY_HOUR_SQL = f"""
+WITH q AS ({QUARANTINE_BAD_MESSAGES_SQL})
+SELECT date_trunc('hour', ingest_ts) AS hour_start, reason, count(*)::BIGINT AS messages FROM q GROUP BY 1, 2
+"""

@@ -34,20 +34,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the historical transaction file (CSV with a header) as all-text columns.
 
-    Columns are matched by their wire names in the header and renamed to the
-    engine's names; blank cells become null as Spark's CSV reader gives them.
+    Columns are matched by their wire names in the header, in any order, and
+    renamed to the engine's names; a missing column reads as null. Nothing is
+    inferred: every value stays text, and a blank cell is null.
     """
+    from pyspark.sql import functions as F
+
     from cardflow.schemas import WIRE_FIELDS
 
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .schema(", ".join(f"`{wire}` string" for wire, _ in WIRE_FIELDS))
-        .csv(path)
+    apply_settings(spark)
+    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    present = set(raw.columns)
+    return raw.select(
+        [
+            (raw[f"`{wire}`"] if wire in present else F.lit(None).cast("string")).alias(name)
+            for wire, name in WIRE_FIELDS
+        ]
     )
-    return raw.select([raw[f"`{wire}`"].alias(name) for wire, name in WIRE_FIELDS])
 
 
 def read_card_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,3 +56,15 @@ def test_encode_then_decode_round_trip(spark, sf_small):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     keys = enc.select(F.json_object_keys(F.col("value").cast("string")).alias("k")).first().k
     assert keys == [w for w, _ in WIRE_FIELDS]
+
+
+def test_csv_reader_matches_columns_by_header_name(spark, sf_small, scratch):
+    from cardflow.sources.tables import read_transactions_csv
+
+    hist = read_card_history(spark, sf_small)
+    wire = [F.col(name).alias(w) for w, name in reversed(WIRE_FIELDS)]
+    # Columns written in reverse order: the reader must match them by name.
+    hist.select(*wire).write.option("header", True).csv(f"{scratch}/history_csv")
+    back = read_transactions_csv(spark, f"{scratch}/history_csv")
+    assert back.columns == RECORD_COLUMNS
+    assert back.exceptAll(hist).count() == 0 and hist.exceptAll(back).count() == 0

@@ -12,6 +12,7 @@ TABLES = ["txn_messages", "card_history", "lake_txns", "rate_messages", "rate_po
 CHECKS = {
     "quarantine_bad_messages": (transactions.quarantine_bad_messages, transactions.QUARANTINE_BAD_MESSAGES_SQL),
     "field_fill_counts": (transactions.field_fill_counts, transactions.FIELD_FILL_COUNTS_SQL),
+    "reject_reasons_by_hour": (transactions.reject_reasons_by_hour, transactions.REJECT_REASONS_BY_HOUR_SQL),
     "standardize_features": (history.standardize_features, history.STANDARDIZE_FEATURES_SQL),
     "backfill_lake_from_history": (history.backfill_lake_from_history, history.BACKFILL_LAKE_FROM_HISTORY_SQL),
     "decode_transaction_messages": (transactions.decode_transaction_messages, transactions.DECODE_TRANSACTION_MESSAGES_SQL),
