@@ -64,7 +64,8 @@ def test_csv_reader_matches_columns_by_header_name(spark, sf_small, scratch):
     hist = read_card_history(spark, sf_small)
     wire = [F.col(name).alias(w) for w, name in reversed(WIRE_FIELDS)]
     # Columns written in reverse order: the reader must match them by name.
-    hist.select(*wire).write.option("header", True).csv(f"{scratch}/history_csv")
+    (hist.select(*wire).write.option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(f"{scratch}/history_csv"))
     back = read_transactions_csv(spark, f"{scratch}/history_csv")
     assert back.columns == RECORD_COLUMNS
     assert back.exceptAll(hist).count() == 0 and hist.exceptAll(back).count() == 0
