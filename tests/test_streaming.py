@@ -103,9 +103,9 @@ def test_incremental_results_equal_batch(spark, sf_small, history, scratch):
     landing = f"{scratch}/landing"
     _land(landing, f"{sf_small}/txn_messages.parquet", 3)
     root = f"{scratch}/results"
-    hourly = PartialAggregate(f"{root}/hourly", S._hourly_partial, S._hourly_merge)
-    state = PartialAggregate(f"{root}/state", S._state_partial, S._state_merge)
-    loss = PartialAggregate(f"{root}/loss", S._loss_partial, S._loss_merge)
+    hourly = PartialAggregate(f"{root}/hourly", ["window_start"], S._hourly_partial, S._hourly_finish)
+    state = PartialAggregate(f"{root}/state", ["state"], S._state_partial, S._state_finish)
+    loss = PartialAggregate(f"{root}/loss", ["day"], S._loss_partial)
     alerts = RunAlerts(f"{root}/runs")
     bursts = BurstAlerts(f"{root}/bursts")
     run_curation(spark, landing, root, rate_history=history, hooks=[hourly, state, loss, alerts, bursts],
@@ -117,20 +117,22 @@ def test_incremental_results_equal_batch(spark, sf_small, history, scratch):
     def same(a, b):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
-    want_hourly = S._hourly_merge(S._hourly_partial(rows))
-    same(hourly.result(spark).select(*want_hourly.columns), want_hourly)
+    want_hourly = S._hourly_finish(S._hourly_partial(rows))
+    same(hourly.result(spark, S.HOURLY_SCHEMA), want_hourly)
     want_state = rows.groupBy(state_or_unknown("merchant_state").alias("state")).agg(
         F.count(F.lit(1)).alias("txn_count"), F.count(F.when(F.col("is_fraud_flag") == 1, 1)).alias("fraud_count"))
-    same(state.result(spark).select("state", "txn_count", "fraud_count"), want_state)
-    want_loss = S._loss_merge(S._loss_partial(rows))
-    same(loss.result(spark).select(*want_loss.columns), want_loss)
+    same(state.result(spark, S.STATE_SCHEMA).select("state", "txn_count", "fraud_count"), want_state)
+    want_loss = S._loss_partial(rows)
+    same(loss.result(spark, S.LOSS_SCHEMA), want_loss)
     want_runs = runs.rapid_runs(rows, measures=("is_fraud_flag",)).select(
         "user_id", "run_start", "run_end", "txn_count", F.col("is_fraud_flag").cast("bigint"))
     same(alerts.result(spark, S.RUN_ALERT_SCHEMA), want_runs)
     same(bursts.result(spark, S.BURST_SCHEMA), runs.fraud_bursts(rows))
     # A replayed batch leaves every result unchanged.
     last = read_lake(spark, f"{root}/lake").filter(F.col("batch_id") == 2)
-    for hook in (alerts, bursts):
+    for hook in (alerts, bursts, hourly, loss):
         hook(last, 2)
     same(alerts.result(spark, S.RUN_ALERT_SCHEMA), want_runs)
     same(bursts.result(spark, S.BURST_SCHEMA), runs.fraud_bursts(rows))
+    same(hourly.result(spark, S.HOURLY_SCHEMA), want_hourly)
+    same(loss.result(spark, S.LOSS_SCHEMA), want_loss)
