@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardflow.functions.cleaning import event_time
 from cardflow.operators import history, messages, rates, segments
 from cardflow.operators.curate import curate, keep_first
 from cardflow.plans.transactions import CURATED_SQL, DECODED_SQL, VALID_QUOTES_SQL
@@ -208,3 +210,29 @@ SELECT user_id, card_id, txn_date, txn_time, year, month, day, merchant_name, me
 FROM rated
 """
 )
+
+
+def segment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day, each segment's share of incoming transactions against its share in the history.
+
+    The model is fitted on the historical file; both the history and the
+    stream's decoded transactions are labelled by it. A share that moves far
+    from its historical value signals that the segments need refitting.
+    """
+    history = _features(spark, data_dir)
+    model = segments.fit_segments(history, k=4, seed=42)
+    past = model.assign(history).filter(F.col("pseudo_user").isNotNull())
+    base = past.groupBy("pseudo_user").agg(F.count(F.lit(1)).alias("_n"))
+    base = base.withColumn("history_share", F.col("_n") / F.sum("_n").over(Window.partitionBy())).drop("_n")
+    decoded = messages.decode_transactions(read_table(spark, data_dir, "txn_messages"), keep=("seq",))
+    labelled = model.assign(segments.transaction_features(decoded)).filter(F.col("pseudo_user").isNotNull())
+    timed = labelled.withColumn("day", F.to_date(event_time("year", "month", "day", "time"))).filter(
+        F.col("day").isNotNull()
+    )
+    per_day = timed.groupBy("day", "pseudo_user").agg(F.count(F.lit(1)).alias("txn_count"))
+    share = F.col("txn_count") / F.sum("txn_count").over(Window.partitionBy("day"))
+    out = per_day.withColumn("share", share).join(F.broadcast(base), "pseudo_user", "left")
+    return out.select(
+        "day", "pseudo_user", "txn_count", "share", "history_share",
+        (F.col("share") - F.col("history_share")).alias("share_change"),
+    )

@@ -34,3 +34,18 @@ def test_elbow_cost_is_within_cluster_sum_of_squares(spark):
     df = spark.createDataFrame(rows, "amount_usd double, hour int, chip int, is_error int")
     curve = dict(segments.elbow_curve(df, ks=[2, 3, 4]))
     assert curve[2] >= curve[3] >= curve[4] > 0
+
+
+def test_segment_drift_shares_sum_to_one(spark, sf_small):
+    from cardflow.plans.history import segment_drift
+
+    rows = segment_drift(spark, sf_small).collect()
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r.day, []).append(r)
+    for day_rows in by_day.values():
+        assert abs(sum(r.share for r in day_rows) - 1.0) < 1e-9
+        for r in day_rows:
+            assert abs(r.share_change - (r.share - r.history_share)) < 1e-12
+    history = {r.pseudo_user: r.history_share for r in rows}
+    assert abs(sum(history.values()) - 1.0) < 1e-9 and set(history) <= {0, 1, 2, 3}
