@@ -136,3 +136,20 @@ def test_incremental_results_equal_batch(spark, sf_small, history, scratch):
     same(bursts.result(spark, S.BURST_SCHEMA), runs.fraud_bursts(rows))
     same(hourly.result(spark, S.HOURLY_SCHEMA), want_hourly)
     same(loss.result(spark, S.LOSS_SCHEMA), want_loss)
+
+
+def test_reject_monitor_across_batches_equals_batch(spark, sf_small, scratch):
+    from cardflow.streaming.monitor import reject_monitor
+
+    landing = f"{scratch}/landing"
+    _land(landing, f"{sf_small}/txn_messages.parquet", 4)
+    got = reject_monitor(spark, landing, f"{scratch}/monitor", max_files_per_trigger=1)
+    m = read_table(spark, sf_small, "txn_messages")
+    bad = messages.quarantine_messages(m).select("seq", F.lit(1).alias("bad"))
+    want = (
+        m.join(bad, "seq", "left")
+        .groupBy(F.date_trunc("hour", "ingest_ts").alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("messages"), F.count("bad").alias("rejected"))
+    )
+    assert got.select("window_start", "messages", "rejected").exceptAll(want).count() == 0
+    assert want.exceptAll(got.select("window_start", "messages", "rejected")).count() == 0
