@@ -2,9 +2,10 @@
 
 Distinct counts use HyperLogLog++ and quantiles use Spark's
 Greenwald-Khanna summary, both merged map-side. Heavy hitters use a
-Misra-Gries summary: each partition keeps its top counters, summaries are
-merged by key, and the merged summary is cut once more, so memory per task
-is bounded by the number of counters, not by the number of merchants.
+Misra-Gries summary: each partition keeps at most k counters (cut after
+every Arrow batch), summaries are merged by key, and the merged summary is
+cut once more, so memory per task is bounded by the number of counters and
+the batch size, not by the number of merchants.
 """
 
 from __future__ import annotations
@@ -35,21 +36,24 @@ _SUMMARY = T.StructType([T.StructField("item", T.StringType()), T.StructField("c
 
 
 def _partition_summary(k: int):
+    def cut(counts):
+        # Misra-Gries cut: keep the k largest counters, less the (k+1)-th count.
+        if len(counts) <= k:
+            return counts
+        counts = counts.sort_values(ascending=False)
+        top = counts.iloc[:k] - counts.iloc[k]
+        return top[top > 0]
+
     def summarize(batches):
         import pandas as pd
 
-        counts = None
+        counts = pd.Series(dtype="int64")
         for pdf in batches:
             vc = pdf["item"].value_counts(dropna=True)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
+            counts = cut(counts.add(vc, fill_value=0).astype("int64"))
+        if counts.empty:
             return
-        counts = counts.sort_values(ascending=False)
-        # Misra-Gries cut: keep the k largest counters, less the (k+1)-th count.
-        cut = counts.iloc[k] if len(counts) > k else 0
-        top = counts.iloc[:k] - cut
-        top = top[top > 0]
-        yield pd.DataFrame({"item": top.index.astype(str), "count": top.values.astype("int64")})
+        yield pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64")})
 
     return summarize
 
