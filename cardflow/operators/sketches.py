@@ -48,12 +48,15 @@ def _partition_summary(k: int):
         import pandas as pd
 
         counts = pd.Series(dtype="int64")
+        rows = 0
         for pdf in batches:
+            rows += len(pdf)
             vc = pdf["item"].value_counts(dropna=True)
             counts = cut(counts.add(vc, fill_value=0).astype("int64"))
-        if counts.empty:
-            return
-        yield pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64")})
+        # The partition's row count travels as a counter without an item.
+        yield pd.DataFrame({"item": [None], "count": [rows]})
+        if not counts.empty:
+            yield pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64")})
 
     return summarize
 
@@ -65,10 +68,12 @@ def heavy_hitters(df: DataFrame, item: str, support: float = 0.01, error: float
     support - 2*error, and each estimate undercounts by at most error * N.
     """
     k = math.ceil(1.0 / error)
-    rows = df.select(F.col(item).alias("item")).filter(F.col("item").isNotNull())
-    total = df.count()
-    summaries = rows.mapInPandas(_partition_summary(k), _SUMMARY)
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"))
+    rows = df.select(F.col(item).cast("string").alias("item"))
+    # One pass over the data: the per-partition summaries (at most k + 1 rows
+    # each) are saved once to the shared checkpoint folder and read from there.
+    summaries = rows.mapInPandas(_partition_summary(k), _SUMMARY).checkpoint(eager=True)
+    total = summaries.filter(F.col("item").isNull()).agg(F.sum("count")).first()[0] or 0
+    merged = summaries.filter(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
     # Cut the merged counters once more at the (k+1)-th largest value.
     kth = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(
         F.count(F.lit(1)).alias("n"), F.min("count").alias("c")
