@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.llm import (
-    classifier, mixing, packing, personal_data, quality_rules, repeated_spans, sharding, simhash, spot_signatures,
+    classifier, language_model, mixing, packing, personal_data, quality_rules, repeated_spans, sharding, simhash, spot_signatures,
 )
 
 
@@ -30,6 +30,14 @@ def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repeated_spans.drop_repeated_spans(docs)
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of every document; a seventh is held out from the model."""
+    scored = language_model.score_texts(_table(spark, sf_dir, "documents"), id_remainder(7) != 2)
+    return scored.select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data in every document: counts and a digest of the fixed formats, and all spans as text."""
     found = personal_data.find_personal_data(_table(spark, sf_dir, "documents"))
