@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import islice, repeat
-from operator import add
 
 import numpy as np
 import pandas as pd
@@ -17,8 +15,8 @@ from cardflow.llm.components import components
 
 # Shingles whose bits are counted at a time; bounds memory for very long texts.
 CHUNK = 1 << 16
-# The bit count of each 4-bit segment of a fingerprint, packed in as many bits.
-SEGMENTS = 16
+# Fingerprints are compared by the bit counts of their 2-bit segments.
+SEGMENTS = 32
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
@@ -50,18 +48,20 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
 
 
 def _bit_counts(bits: Column) -> Column:
-    """The number of set bits in each 4-bit segment, in the segment's place."""
-    ones = F.lit(0x1111111111111111)
-    return reduce(add, [F.shiftrightunsigned(bits, k).bitwiseAND(ones) for k in range(4)])
+    """The number of set bits in each 2-bit segment, in the segment's place."""
+    low = F.lit(0x5555555555555555)
+    upper = F.shiftrightunsigned(bits, 1)
+    two = F.shiftleft(bits.bitwiseAND(upper).bitwiseAND(low), 1)
+    return two.bitwiseOR(bits.bitwiseXOR(upper).bitwiseAND(low))
 
 
 def _cells_around(counts: Column) -> Column:
     """The grid cell of a bit-count vector and all at Manhattan distance 1."""
+    flip = lambda bits, i: counts.bitwiseXOR(F.shiftleft(F.lit(bits).cast("long"), 2 * i))
     around = []
     for i in range(SEGMENTS):
-        one = F.lit(1 << 4 * i)
-        here = F.shiftrightunsigned(counts, 4 * i).bitwiseAND(F.lit(15))
-        around += [F.when(here < 4, counts + one), F.when(here > 0, counts - one)]
+        here = F.shiftrightunsigned(counts, 2 * i).bitwiseAND(F.lit(3))
+        around += [F.when(here < 2, flip(1, i)), F.when(here > 0, flip(3, i))]
     return F.array_compact(F.array(counts, *around))
 
 
@@ -84,7 +84,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     Documents link when their fingerprints differ in two bits or fewer, and
     groups are what links connect. Only distinct fingerprints are compared:
 
-    1. A fingerprint maps to its bit counts per 4-bit segment. Two bits change
+    1. A fingerprint maps to its bit counts per 2-bit segment. Two bits change
        these counts by a Manhattan distance of two at most, so linked
        fingerprints share a grid cell within distance one of both. Joining on
        the cells leaves only fingerprints with a possible partner.
