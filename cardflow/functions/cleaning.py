@@ -111,7 +111,10 @@ def event_time(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName, time:
 def parse_quote(text: ColumnOrName) -> Column:
     """A quoted number with thousands commas, truncated toward zero ('25,410.90' gives 25410)."""
     cleaned = F.regexp_replace(F.regexp_replace(_col(text), ",", ""), r"^[\s\u00A0]+|[\s\u00A0]+$", "")
-    return F.when(cleaned.rlike(NUMBER), cleaned.try_cast("decimal(38,6)")).try_cast("bigint")
+    # A cast to decimal rounds, so the fraction is cut from the text; only exponents need the value.
+    whole = F.when(cleaned.rlike("[eE]"), cleaned).otherwise(F.concat(F.lit("0"), F.regexp_extract(cleaned, r"^[+-]?([0-9]*)", 1)))
+    value = F.when(cleaned.startswith("-") & ~cleaned.rlike("[eE]"), -whole.try_cast("decimal(38,6)")).otherwise(whole.try_cast("decimal(38,6)"))
+    return F.when(cleaned.rlike(NUMBER), value).try_cast("bigint")
 
 
 def parse_quote_decimal(text: ColumnOrName, scale: int = 2) -> Column:

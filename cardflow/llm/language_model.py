@@ -12,7 +12,7 @@ from cardflow.llm.common import words_of, written
 
 # Bytes of text that a task looks up at a time. Requests go from each block to
 # each bucket of n-grams, so give larger blocks to a larger corpus.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 # The hash of the end mark, which is also the context of a text's first word.
 END = xxh3_64_intdigest(b"\n")
 # A likelihood ratio is kept as its place on a logarithmic scale: PER_DECADE
@@ -24,15 +24,23 @@ class Block:
     """The n-grams of some texts: tokens, their predecessors, and distinct hashes."""
 
     def __init__(self, texts: pd.Series):
-        hashed = [[*map(xxh3_64_intdigest, map(bytes.lower, words_of(t))), END] for t in texts]
+        hashed = [self._hashes(t) for t in texts]
         self.lengths = np.fromiter(map(len, hashed), np.int64, len(hashed))
-        tokens = np.fromiter((h for text in hashed for h in text), np.uint64, int(self.lengths.sum()))
+        tokens = np.concatenate(hashed)
+        del hashed
         before = np.roll(tokens, 1)
         pairs = (before * np.uint64(0x9E3779B97F4A7C15)) ^ tokens
         pairs = (pairs ^ (pairs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
         self.words, self.word_at = np.unique(tokens, return_inverse=True)
         self.pairs, self.pair_at = np.unique(pairs, return_inverse=True)
 
+    @staticmethod
+    def _hashes(text: str | None) -> np.ndarray:
+        words = words_of(text)
+        out = np.full(len(words) + 1, END, np.uint64)
+        out[:-1] = np.fromiter(map(xxh3_64_intdigest, map(bytes.lower, words)), np.uint64, len(words))
+        return out
+
     def slices(self, keys: np.ndarray, buckets: int) -> list[slice]:
         """Where the keys of each bucket lie; a bucket is a range of hashes."""
         bounds = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)

@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardflow.functions.json_text import CORRUPT as _CORRUPT
+from cardflow.functions.json_text import STRICT_JSON, is_one_object, number_text_kept
 from cardflow.schemas import WIRE_FIELDS
 
-_CORRUPT = "_corrupt"
 _WIRE_SCHEMA = T.StructType(
     [T.StructField(wire, T.StringType()) for wire, _ in WIRE_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
 )
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-# Text that starts with '{' and ends with '}' once surrounding white space is ignored.
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 
 
 def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -27,12 +25,12 @@ def with_decoded(messages: DataFrame, value_col: str = "value") -> DataFrame:
     text = value.cast("string")
     # The one-element explode pins the parse into a single Generate node, so
     # filters on the parsed record are not rewritten into repeated parses.
-    parsed = messages.select("*", F.explode(F.array(F.from_json(text, _WIRE_SCHEMA, _JSON_OPTIONS))).alias("_rec"))
+    parsed = messages.select("*", F.explode(F.array(F.from_json(number_text_kept(text), _WIRE_SCHEMA, STRICT_JSON))).alias("_rec"))
     reason = (
         F.when(F.length(value) == 0, F.lit("empty"))
         .when(~F.is_valid_utf8(text), F.lit("not_utf8"))
         .when(
-            ~text.rlike(_OBJECT_SHAPE) | F.col("_rec").isNull() | F.col(f"_rec.{_CORRUPT}").isNotNull(),
+            ~is_one_object(text) | F.col("_rec").isNull() | F.col(f"_rec.{_CORRUPT}").isNotNull(),
             F.lit("not_object"),
         )
     )
@@ -43,7 +41,7 @@ def decode_transactions(messages: DataFrame, keep: tuple[str, ...] = ("seq", "in
     """One row per readable message: ``keep`` columns plus the 15 record fields.
 
     Unknown keys are ignored, a missing key or JSON null gives null, a JSON
-    number gives its text, strings are kept exactly.
+    number gives its text as written, strings are kept exactly.
     """
     df = with_decoded(messages)
     fields = [F.col("_rec").getField(wire).alias(name) for wire, name in WIRE_FIELDS]

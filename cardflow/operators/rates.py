@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardflow.functions.cleaning import NUMBER
+from cardflow.functions.json_text import CORRUPT as _CORRUPT
+from cardflow.functions.json_text import STRICT_JSON, is_one_object
 from cardflow.schemas import DEFAULT_RATE
 
-_CORRUPT = "_corrupt"
 _RATE_SCHEMA = T.StructType([
     T.StructField("currency", T.StringType()),
     T.StructField("rate", T.StringType()),
     T.StructField("timestamp", T.StringType()),
     T.StructField(_CORRUPT, T.StringType()),
 ])
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+# Date and time without a zone.
+_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?$"
 _BUCKET_MICROS = 3600 * 1_000_000
 # Largest interval table that is broadcast to every task.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -41,13 +43,13 @@ def valid_quotes(messages: DataFrame) -> DataFrame:
     Non-JSON messages are skipped; nothing here can fail a task.
     """
     text = F.col("value").cast("string")
-    rec = F.from_json(text, _RATE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    rec = F.from_json(text, _RATE_SCHEMA, STRICT_JSON)
     # The one-element explode keeps the parse in a single Generate node.
     df = messages.select("seq", "ingest_ts", text.alias("_text"), F.explode(F.array(rec)).alias("_r"))
     readable = (
         (F.length("_text") > 0)
         & F.is_valid_utf8("_text")
-        & F.col("_text").rlike(_OBJECT_SHAPE)
+        & is_one_object(F.col("_text"))
         & F.col("_r").isNotNull()
         & F.col(f"_r.{_CORRUPT}").isNull()
     )
@@ -59,7 +61,7 @@ def valid_quotes(messages: DataFrame) -> DataFrame:
         "ingest_ts",
         F.coalesce(F.col("_r.currency"), F.lit("USD")).alias("currency"),
         rate.alias("rate"),
-        F.try_to_timestamp(F.col("_r.timestamp")).alias("quote_ts"),
+        F.when(F.col("_r.timestamp").rlike(_LOCAL_TIME), F.try_to_timestamp(F.col("_r.timestamp"))).alias("quote_ts"),
         readable.alias("_readable"),
     )
     return out.filter(F.col("_readable") & (F.col("rate") > 0)).drop("_readable")

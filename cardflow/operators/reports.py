@@ -179,7 +179,7 @@ def fraud_loss(base: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
     df = base.groupBy(*by).agg(*aggs) if by else base.agg(*aggs)
 
     def share(a: str, b: str) -> Column:
-        return F.when(F.col(b) != 0, (F.col(a) / F.col(b)).cast("double"))
+        return F.when(F.col(b) != 0, F.col(a).cast("double") / F.col(b).cast("double"))
 
     return df.withColumn("usd_share", share("fraud_usd", "total_usd")).withColumn(
         "vnd_share", share("fraud_vnd", "total_vnd")
@@ -282,14 +282,16 @@ def first_fraud_per_card(base: DataFrame) -> DataFrame:
     f = firsts.select(
         F.col("user_id").alias("f_user"), F.col("card_id").alias("f_card"), "first_fraud_ts", "fraud_count"
     )
-    key = (F.col("r.user_id") == F.col("f_user")) & F.col("r.card_id").eqNullSafe(F.col("f_card"))
+    key = F.col("r.user_id").eqNullSafe(F.col("f_user")) & F.col("r.card_id").eqNullSafe(F.col("f_card"))
     before = (
         r.join(f, key, "inner")
         .filter(F.col("r.event_ts") < F.col("first_fraud_ts"))
         .groupBy("f_user", "f_card")
         .agg(F.count(F.lit(1)).alias("txns_before"))
     )
-    return f.join(before, ["f_user", "f_card"], "left").select(
+    b = before.select(F.col("f_user").alias("b_user"), F.col("f_card").alias("b_card"), "txns_before")
+    same = F.col("f_user").eqNullSafe(F.col("b_user")) & F.col("f_card").eqNullSafe(F.col("b_card"))
+    return f.join(b, same, "left").select(
         F.col("f_user").alias("user_id"),
         F.col("f_card").alias("card_id"),
         "first_fraud_ts",

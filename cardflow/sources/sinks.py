@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from cardflow.schemas import DAY_PARTITIONS, LAKE_TXNS
 
-
+# CSV with a header that keeps every value as it is: blanks at either end, and
+# quotes doubled as the CSV reader expects them.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 # Column names of the curated lake in the CSV layout downstream tools expect,
 # in file order, keyed by the engine's names.
 CSV_LAYOUT = [
@@ -57,13 +61,12 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if fmt != "csv":
         raise ValueError(f"unknown format {fmt!r}")
     cols = [F.col(c).alias(name) for c, name in CSV_LAYOUT] + [F.col(p) for p in DAY_PARTITIONS]
-    tasks = df.sparkSession.sparkContext.defaultParallelism
     (
         rows.select(*cols)
-        .repartition(tasks, *DAY_PARTITIONS)
+        .hint("rebalance", *DAY_PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
+        .options(**CSV_OPTIONS)
         .partitionBy(*DAY_PARTITIONS)
         .csv(path)
     )
@@ -72,14 +75,13 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def write_day_partitioned(df: DataFrame, path: str, extra_partitions: tuple[str, ...] = ()) -> None:
     """Write rows into day partitions, replacing only the partitions written.
 
-    Rows are first clustered by their partition so each day gets one file per
-    write, written in parallel across days. Dynamic overwrite makes a rerun of
+    Rows are first clustered by their partition, so a small day gets one file;
+    adaptive execution splits a large day over several tasks. Dynamic overwrite makes a rerun of
     the same rows replace its own output instead of appending to it.
     """
     keys = [*DAY_PARTITIONS, *extra_partitions]
-    tasks = df.sparkSession.sparkContext.defaultParallelism
     (
-        df.repartition(tasks, *keys)
+        df.hint("rebalance", *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*keys)
@@ -92,15 +94,13 @@ def write_batch_days(df: DataFrame, lake_path: str, batch_id: int) -> None:
 
     The batch folder is replaced as a whole, so a replayed batch overwrites
     its earlier attempt (including days that attempt wrote) and never adds
-    rows; other batches are untouched. Rows are clustered by day first, so
-    each day of the batch is one file written in parallel with the others.
+    rows; other batches are untouched. Rows are clustered by day first;
+    adaptive execution splits the current day, which holds most rows of a live
+    stream, over several tasks.
     """
-    # An explicit task count keeps adaptive execution from merging the small
-    # per-day partitions into a few tasks that would write the files serially.
-    tasks = df.sparkSession.sparkContext.defaultParallelism
     (
         df.drop("batch_id")
-        .repartition(tasks, *DAY_PARTITIONS)
+        .hint("rebalance", *DAY_PARTITIONS)
         .write.mode("overwrite")
         .partitionBy(*DAY_PARTITIONS)
         .parquet(f"{lake_path}/batch_id={int(batch_id)}")
@@ -119,4 +119,4 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV files with a header, replacing the folder."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cardflow.schemas import CARD_HISTORY, RECORD_COLUMNS, TABLE_SCHEMAS
@@ -24,6 +25,16 @@ def balance_partitions(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def read_if_present(spark: SparkSession, schema, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet; other read errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the input tables from ``data_dir`` with its fixed schema."""
     apply_settings(spark)

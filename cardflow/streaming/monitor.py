@@ -15,16 +15,15 @@ def reject_monitor(
 ) -> DataFrame:
     """Per arrival hour, messages received and how many could not be decoded.
 
-    Arrival time never decreases along the changelog, so a one-hour watermark
-    on it drops no message while letting Spark forget finished hours: state
-    stays bounded. Each micro-batch appends the windows it changed (update
-    mode) under its batch id; the current table is each window's newest row.
+    Messages can arrive out of order, so no watermark drops late ones; the
+    state is one row for each hour since the stream began. Each micro-batch
+    appends the windows it changed (update mode) under its batch id; the
+    current table is each window's newest row.
     """
     updates = f"{root}/reject_monitor_updates"
     stream = with_decoded(read_file_stream(spark, source, TXN_MESSAGES, max_files_per_trigger))
     per_hour = (
-        stream.withWatermark("ingest_ts", "1 hour")
-        .groupBy(F.window("ingest_ts", "1 hour").alias("w"))
+        stream.groupBy(F.window("ingest_ts", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("messages"), F.count("_reason").alias("rejected"))
     )
     result = per_hour.select(F.col("w.start").alias("window_start"), "messages", "rejected")
