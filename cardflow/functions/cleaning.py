@@ -6,6 +6,8 @@ code generation; no Python runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -108,13 +110,23 @@ def event_time(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName, time:
     )
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse_quote(text: ColumnOrName) -> Column:
     """A quoted number with thousands commas, truncated toward zero ('25,410.90' gives 25410)."""
+
+    def truncated(cleaned: Column) -> Column:
+        # A cast to decimal rounds, so the fraction is cut from the text; only exponents need the value.
+        digits = F.concat(F.lit("0"), F.regexp_extract(cleaned, r"^[+-]?([0-9]*)", 1)).try_cast("decimal(38,6)")
+        plain = F.when(cleaned.startswith("-"), -digits).otherwise(digits)
+        value = F.when(cleaned.rlike("[eE]"), cleaned.try_cast("decimal(38,6)")).otherwise(plain)
+        return F.when(cleaned.rlike(NUMBER), value).try_cast("bigint")
+
     cleaned = F.regexp_replace(F.regexp_replace(_col(text), ",", ""), r"^[\s\u00A0]+|[\s\u00A0]+$", "")
-    # A cast to decimal rounds, so the fraction is cut from the text; only exponents need the value.
-    whole = F.when(cleaned.rlike("[eE]"), cleaned).otherwise(F.concat(F.lit("0"), F.regexp_extract(cleaned, r"^[+-]?([0-9]*)", 1)))
-    value = F.when(cleaned.startswith("-") & ~cleaned.rlike("[eE]"), -whole.try_cast("decimal(38,6)")).otherwise(whole.try_cast("decimal(38,6)"))
-    return F.when(cleaned.rlike(NUMBER), value).try_cast("bigint")
+    return computed_once(cleaned, truncated)
 
 
 def parse_quote_decimal(text: ColumnOrName, scale: int = 2) -> Column:
