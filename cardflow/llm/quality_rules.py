@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardflow.llm.common import COMMON_WORDS, words_of, written
@@ -77,13 +77,22 @@ def text_measures(docs: DataFrame, common_words: Sequence[str] = COMMON_WORDS) -
     )
 
 
-def _divergence(p: str, q: str):
-    """Jensen-Shannon distance of two histograms of equal length, 0 to 1."""
-    total = lambda h: F.greatest(F.aggregate(h, F.lit(0.0), lambda a, x: a + x), F.lit(1e-300))
-    part = lambda x, m: F.when(x > 0, x * F.log2(x / m)).otherwise(F.lit(0.0))
-    ps, qs = total(F.col(p)), total(F.col(q))
-    terms = F.zip_with(p, q, lambda x, y: part(x / ps, (x / ps + y / qs) / 2) + part(y / qs, (x / ps + y / qs) / 2))
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2, F.lit(0.0)))
+def divergence(own: Column, reference: Column) -> Column:
+    """Jensen-Shannon distance of two histograms of equal length, 0 to 1; null without a reference."""
+
+    @F.pandas_udf("double")
+    def distance(own: pd.Series, reference: pd.Series) -> pd.Series:
+        known = reference.notna()
+        out = pd.Series(np.nan, index=own.index)
+        if known.any():
+            p, q = (np.stack(s[known]) for s in (own, reference))
+            p, q = (h / np.maximum(h.sum(axis=1, keepdims=True), 1e-300) for h in (p, q))
+            middle = np.maximum((p + q) / 2, 1e-300)
+            terms = sum(h * np.log2(np.where(h > 0, h / middle, 1)) for h in (p, q))
+            out[known] = np.sqrt(np.maximum(terms.sum(axis=1) / 2, 0))
+        return out
+
+    return distance(own, reference)
 
 
 def judge_quality(
@@ -120,8 +129,8 @@ def judge_quality(
         (F.col("n_words") >= words_from) & (F.col("word_distance") > most_words)
     )
     return (
-        joined.withColumn("char_distance", _divergence("chars", "lang_chars"))
-        .withColumn("word_distance", _divergence("words", "lang_words"))
+        joined.withColumn("char_distance", divergence(F.col("chars"), F.col("lang_chars")))
+        .withColumn("word_distance", divergence(F.col("words"), F.col("lang_words")))
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strays, F.lit(False)))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                 "char_distance", "word_distance", "kept")

@@ -11,7 +11,7 @@ from cardflow.llm.language_model import score_texts
 from cardflow.llm.mixing import mix_sources, repetition_rates, source_targets
 from cardflow.llm.packing import best_fit, pack_sequences
 from cardflow.llm.personal_data import KINDS, find_personal_data, fixed_formats, mask_personal_data
-from cardflow.llm.quality_rules import judge_quality, repeated_window_words
+from cardflow.llm.quality_rules import divergence, judge_quality, repeated_window_words
 from cardflow.llm.sharding import interleave_shards
 
 
@@ -118,6 +118,13 @@ def test_rules_drop_what_diverges(make_docs, odd_texts):
     assert [r.kept for r in rows] == [True] * len(plain) + [False]
 
 
+def test_divergence_of_histograms(spark):
+    rows = [([1.0, 1.0], [1.0, 1.0]), ([3.0, 0.0], [0.0, 5.0]), ([1.0, 0.0], [1.0, 1.0]), ([1.0, 0.0], None)]
+    found = spark.createDataFrame(rows, "p array<double>, q array<double>").select(divergence(F.col("p"), F.col("q"))).collect()
+    half = math.sqrt((math.log2(4 / 3) + 0.5 * math.log2(2 / 3) + 0.5) / 2)
+    assert found[3][0] is None and np.allclose([r[0] for r in found[:3]], [0, 1, half])
+
+
 def test_fixed_formats():
     # Addresses and numbers made up for the test.
     text = "é a.b@mail.example.org, x@y z@w.no. 10.0.0.255; 1.2.3.256; 4111 1111-1111 1111; 4111111111111112; +1 (555) 010-9999; +12 3"
