@@ -1,11 +1,9 @@
 """Approximate aggregates that stay cheap over the whole lake.
 
-Distinct counts use HyperLogLog++ and quantiles use Spark's
-Greenwald-Khanna summary, both merged map-side. Heavy hitters use a
-Misra-Gries summary: each partition keeps at most k counters (cut after
-every Arrow batch), summaries are merged by key, and the merged summary is
-cut once more, so memory per task is bounded by the number of counters and
-the batch size, not by the number of merchants.
+All are Spark's own mergeable summaries, filled map-side: HyperLogLog
+sketches for distinct counts, Greenwald-Khanna summaries for quantiles, and a
+frequent-items sketch for heavy hitters. Their size is bounded by the asked
+precision, not by the number of distinct values.
 """
 
 from __future__ import annotations
@@ -14,14 +12,17 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def approx_distinct(df: DataFrame, by, value, rsd: float = 0.01, name: str = "est") -> DataFrame:
-    """Estimated distinct ``value`` per ``by`` (relative standard deviation ``rsd``) and the exact row count."""
-    return df.groupBy(*by).agg(
-        F.approx_count_distinct(value, rsd).alias(name), F.count(F.lit(1)).alias("txn_count")
-    )
+def approx_distinct(df: DataFrame, by, values, lg_k: int = 14, name: str = "est") -> DataFrame:
+    """Estimated distinct combinations of ``values`` per ``by``, and the exact row count.
+
+    Null counts as a value. The relative standard error is about
+    1 / sqrt(2 ** ``lg_k``), 0.8% by default; a sketch starts with a few bytes,
+    so groups with few values stay small and nearly exact.
+    """
+    sketch = F.hll_sketch_agg(F.xxhash64(*values), F.lit(lg_k))
+    return df.groupBy(*by).agg(F.hll_sketch_estimate(sketch).alias(name), F.count(F.lit(1)).alias("txn_count"))
 
 
 def approx_quantiles(df: DataFrame, by, value: str, fractions=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:
@@ -32,54 +33,21 @@ def approx_quantiles(df: DataFrame, by, value: str, fractions=(0.5, 0.9, 0.99),
     return out.select(*by, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-_SUMMARY = T.StructType([T.StructField("item", T.StringType()), T.StructField("count", T.LongType())])
-
-
-def _partition_summary(k: int):
-    def cut(counts):
-        # Misra-Gries cut: keep the k largest counters, less the (k+1)-th count.
-        if len(counts) <= k:
-            return counts
-        counts = counts.sort_values(ascending=False)
-        top = counts.iloc[:k] - counts.iloc[k]
-        return top[top > 0]
-
-    def summarize(batches):
-        import pandas as pd
-
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            vc = pdf["item"].value_counts(dropna=True)
-            counts = cut(counts.add(vc, fill_value=0).astype("int64"))
-        # The partition's row count travels as a counter without an item.
-        yield pd.DataFrame({"item": [None], "count": [rows]})
-        if not counts.empty:
-            yield pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64")})
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, item: str, support: float = 0.01, error: float = 0.0005) -> DataFrame:
     """Items holding at least ``support`` of all rows, with estimated counts.
 
     Every item with true share >= support is returned, none with share below
-    support - 2*error, and each estimate undercounts by at most error * N.
+    support - 2*error, and each estimate is off by at most error * N. Null is
+    no item, but its rows count in N.
     """
-    k = math.ceil(1.0 / error)
-    rows = df.select(F.col(item).cast("string").alias("item"))
-    # One pass over the data: the per-partition summaries (at most k + 1 rows
-    # each) are saved once to the shared checkpoint folder and read from there.
-    summaries = rows.mapInPandas(_partition_summary(k), _SUMMARY).checkpoint(eager=True)
-    total = summaries.filter(F.col("item").isNull()).agg(F.sum("count")).first()[0] or 0
-    merged = summaries.filter(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias("count"))
-    # Cut the merged counters once more at the (k+1)-th largest value.
-    kth = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.min("count").alias("c")
-    ).first()
-    cut = kth["c"] if kth["n"] > k else 0
-    threshold = (support - error) * total
-    return merged.select(
-        F.col("item").alias(item), (F.col("count") - F.lit(cut)).alias("count_est")
-    ).filter(F.col("count_est") >= F.lit(threshold))
+    # A frequent-items sketch with room for m items errs by at most 3.5 / m of the rows.
+    tracked = math.ceil(3.5 / error)
+    most = math.floor(1 / (support - 2 * error)) + 1  # items that can reach the threshold, and null
+    found = df.select(F.col(item).alias("item")).agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top")
+    )
+    return (
+        found.select("total", F.explode("top").alias("top"))
+        .filter(F.col("top.item").isNotNull() & (F.col("top.count") >= F.lit(support - error) * F.col("total")))
+        .select(F.col("top.item").alias(item), F.col("top.count").alias("count_est"))
+    )

@@ -333,16 +333,16 @@ FROM f
 
 
 def approx_distinct_cards_per_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct cards per merchant (HyperLogLog++, about 1% error) and exact counts."""
+    """Estimated distinct cards per merchant (HyperLogLog, about 1% error) and exact counts."""
     base = base_rows(spark, data_dir)
-    out = sketches.approx_distinct(base, ["merchant_name"], F.struct("user_id", "card_id"), 0.01, "cards_est")
+    out = sketches.approx_distinct(base, ["merchant_name"], ["user_id", "card_id"], name="cards_est")
     return out.select("merchant_name", F.col("cards_est").cast("bigint"), F.col("txn_count").cast("bigint"))
 
 
 def approx_daily_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per transaction day and exact counts."""
     base = base_rows(spark, data_dir).filter(F.col("event_ts").isNotNull())
-    out = sketches.approx_distinct(base, [F.to_date("event_ts").alias("day")], F.col("user_id"), 0.01, "users_est")
+    out = sketches.approx_distinct(base, [F.to_date("event_ts").alias("day")], ["user_id"], name="users_est")
     return out.select("day", F.col("users_est").cast("bigint"), F.col("txn_count").cast("bigint"))
 
 
@@ -360,7 +360,7 @@ def approx_amount_quantiles_by_state(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_heavy_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merchants carrying at least 1% of transactions, from a mergeable Misra-Gries summary."""
+    """Merchants carrying at least 1% of transactions, from a frequent-items sketch."""
     base = base_rows(spark, data_dir).select("merchant_name")
     out = sketches.heavy_hitters(base, "merchant_name", support=0.01, error=0.0005)
     return out.select("merchant_name", F.col("count_est").cast("bigint"))

@@ -1,9 +1,9 @@
 """Streaming readers.
 
-In production the transaction and rate changelogs arrive on a message bus;
-here a stream is a folder of Parquet files landed in arrival order, read with
-a fixed schema. ``max_files_per_trigger`` caps the work of one micro-batch,
-the way an offset cap does on a message bus.
+The transaction and rate changelogs arrive as a Kafka topic, or as a folder
+of Parquet files landed in arrival order and read with a fixed schema.
+``max_files_per_trigger`` caps the work of one micro-batch, the way an offset
+cap does on a topic.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -35,6 +36,27 @@ def read_file_stream(
     return reader.parquet(path)
 
 
+def number_messages(records: DataFrame, most_partitions: int = 1024) -> DataFrame:
+    """Kafka records as ``seq, ingest_ts, key, value`` rows, as the landed files have them.
+
+    ``seq`` is unique over the topic and rises within each partition: the
+    offset, then the partition. ``most_partitions`` bounds how many partitions
+    the topic will ever have; keep it unchanged, or numbers repeat.
+    """
+    seq = F.col("offset") * F.lit(most_partitions).cast("long") + F.col("partition")
+    return records.select(seq.alias("seq"), F.col("timestamp").alias("ingest_ts"), "key", "value")
+
+
+def read_topic_stream(spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Stream a Kafka topic from its first message; needs Spark's Kafka connector on the classpath."""
+    reader = spark.readStream.format("kafka").options(
+        **{"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
+    return number_messages(reader.load())
+
+
 def read_transaction_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The transaction changelog as a stream of ``seq, ingest_ts, value`` rows."""
     from cardflow.schemas import TXN_MESSAGES

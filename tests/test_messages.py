@@ -1,3 +1,4 @@
+import datetime as dt
 from pyspark.sql import functions as F
 
 from cardflow.operators import messages
@@ -69,3 +70,17 @@ def test_csv_reader_matches_columns_by_header_name(spark, sf_small, scratch):
     back = read_transactions_csv(spark, f"{scratch}/history_csv")
     assert back.columns == RECORD_COLUMNS
     assert back.exceptAll(hist).count() == 0 and hist.exceptAll(back).count() == 0
+
+
+def test_topic_records_become_numbered_messages(spark):
+    from cardflow.sources.streams import number_messages
+
+    ts = dt.datetime(2024, 1, 1)
+    # Records as a Kafka topic of two partitions gives them, made up for the test.
+    rows = [(None, bytearray(b"{}"), "t", p, o, ts, 0) for p in (0, 1) for o in range(3)]
+    records = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    )
+    out = number_messages(records)
+    assert out.columns == ["seq", "ingest_ts", "key", "value"]
+    assert [r.seq for r in out.orderBy("seq").collect()] == [0, 1, 1024, 1025, 2048, 2049]

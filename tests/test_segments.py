@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cardflow.operators import segments
@@ -36,6 +37,32 @@ def test_elbow_cost_is_within_cluster_sum_of_squares(spark):
     assert curve[2] >= curve[3] >= curve[4] > 0
 
 
+def least_cost(points, k, starts=60):
+    """The lowest within-cluster sum of squares of many plain k-means runs."""
+    rng, best = np.random.default_rng(3), np.inf
+    for _ in range(starts):
+        centres = points[rng.choice(len(points), k, replace=False)]
+        for _ in range(40):
+            near = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = np.stack([points[near == j].mean(axis=0) if (near == j).any() else centres[j] for j in range(k)])
+        best = min(best, ((points - centres[near]) ** 2).sum())
+    return best
+
+
+def test_segments_of_repeated_rows_cost_no_more_than_the_best_plain_run(spark):
+    rnd = random.Random(4)
+    rows = [(float(rnd.randint(1, 40)), rnd.randint(0, 5) * 4, rnd.randint(0, 1), int(rnd.random() < 0.1)) for _ in range(200)]
+    rows += rows[:20] * 15
+    df = spark.createDataFrame(rows, "amount_usd double, hour int, chip int, is_error int")
+    raw = np.array(rows, float)
+    points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
+    labels = np.array([r.pseudo_user for r in segments.fit_segments(df).assign(df.coalesce(1)).collect()])
+    cost = sum(((points[labels == j] - points[labels == j].mean(axis=0)) ** 2).sum() for j in range(4))
+    best = least_cost(points, 4)
+    assert cost <= 1.02 * best
+    assert segments.elbow_curve(df, ks=[4])[0][1] <= 1.05 * best
+
+
 def test_segment_drift_shares_sum_to_one(spark, sf_small):
     from cardflow.plans.history import segment_drift
 

@@ -32,3 +32,18 @@ def test_quantiles_rank_error(spark):
         assert abs(row[name] - q * 2000) <= 0.01 * 2000
     assert row.n == 2000
     assert df.select(F.lit(1)).count() == 2000
+
+
+def test_heavy_hitters_of_no_rows_and_nulls(spark):
+    df = spark.createDataFrame([(None,)] * 60 + [("a",)] * 40, "merchant string")
+    assert [tuple(r) for r in sketches.heavy_hitters(df, "merchant").collect()] == [("a", 40)]
+    assert sketches.heavy_hitters(df.limit(0), "merchant").collect() == []
+
+
+def test_distinct_estimates_stay_within_five_percent(spark):
+    cards = [(m, f"u{i % n}", None if i % n == 0 else str(i % 3)) for m, n in (("big", 20000), ("small", 7)) for i in range(2 * n)]
+    df = spark.createDataFrame(cards, "merchant string, user string, card string").repartition(8)
+    exact = {m: len({c for c in cards if c[0] == m}) for m in ("big", "small")}
+    for r in sketches.approx_distinct(df, ["merchant"], ["user", "card"]).collect():
+        assert abs(r.est - exact[r.merchant]) <= 0.05 * exact[r.merchant]
+        assert r.txn_count == sum(c[0] == r.merchant for c in cards)
