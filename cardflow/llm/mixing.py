@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardflow.llm.common import free_name, unit_hash, word_count
+from cardflow.llm.common import free_name, unit_hash, word_count, written
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -56,7 +56,8 @@ def repetition_rates(
     name = free_name(docs, "mix")
     sized = docs.withColumn(name, word_count(F.col("text")))
     sizes = sized.groupBy("source").agg(F.sum(name).alias("source_size"))
-    targets = source_targets(sizes, weights, share, most).withColumnRenamed("source", "_source")
+    # Written first, so Spark knows the size and only shuffles the texts if the sources are too many to broadcast.
+    targets = written(source_targets(sizes, weights, share, most), "source-targets").withColumnRenamed("source", "_source")
     joined = sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t._source")))
     rate = F.when(F.col("t.source_size") > 0, F.col("t.target") / F.col("t.source_size")).otherwise(F.lit(0.0))
     copies = F.floor(rate) + (unit_hash(seed, F.col("d.doc_id")) < rate - F.floor(rate)).cast("long")
