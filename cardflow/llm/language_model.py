@@ -13,6 +13,8 @@ from cardflow.llm.common import words_of, written
 # Bytes of text that a task looks up at a time. Requests go from each block to
 # each bucket of n-grams, so give larger blocks to a larger corpus.
 BLOCK_BYTES = 16 << 20
+# Tokens whose counts a task looks up at a time; bounds the memory beside the block.
+CHUNK = 1 << 18
 # The hash of the end mark, which is also the context of a text's first word.
 END = xxh3_64_intdigest(b"\n")
 # A likelihood ratio is kept as its place on a logarithmic scale: PER_DECADE
@@ -28,11 +30,21 @@ class Block:
         self.lengths = np.fromiter(map(len, hashed), np.int64, len(hashed))
         tokens = np.concatenate(hashed)
         del hashed
-        before = np.roll(tokens, 1)
-        pairs = (before * np.uint64(0x9E3779B97F4A7C15)) ^ tokens
-        pairs = (pairs ^ (pairs >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        self.words, self.word_at = np.unique(tokens, return_inverse=True)
-        self.pairs, self.pair_at = np.unique(pairs, return_inverse=True)
+        pairs = np.roll(tokens, 1)
+        pairs *= np.uint64(0x9E3779B97F4A7C15)
+        pairs ^= tokens
+        pairs ^= pairs >> np.uint64(29)
+        pairs *= np.uint64(0xBF58476D1CE4E5B9)
+        self.words, self.word_at = self._distinct(tokens)
+        self.pairs, self.pair_at = self._distinct(pairs)
+
+    @staticmethod
+    def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct hashes, and the place of each hash among them."""
+        keys, at = np.unique(hashes), np.empty(len(hashes), np.int32)
+        for i in range(0, len(hashes), CHUNK):
+            at[i : i + CHUNK] = np.searchsorted(keys, hashes[i : i + CHUNK])
+        return keys, at
 
     @staticmethod
     def _hashes(text: str | None) -> np.ndarray:
@@ -48,16 +60,26 @@ class Block:
         return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Sorted hashes as the gaps between them, first all lowest bytes, then the next; the highest compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(raw: bytes) -> np.ndarray:
+    gaps = np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.uint64)
+    return np.cumsum(gaps.ravel(), dtype=np.uint64)
+
+
 def _requests(docs: pd.DataFrame, buckets: int) -> pd.DataFrame:
     """For each bucket, a block's distinct n-grams with their counts in training texts."""
     block = Block(docs["text"])
-    train = np.repeat(docs["train"].to_numpy(float), block.lengths)
-    counts = [np.bincount(at, train, len(keys)).astype(np.int32) for keys, at in ((block.words, block.word_at), (block.pairs, block.pair_at))]
+    train = np.repeat(docs["train"].to_numpy(bool), block.lengths)
+    counts = [np.bincount(at[train], minlength=len(keys)).astype(np.int32) for keys, at in ((block.words, block.word_at), (block.pairs, block.pair_at))]
     cuts = [block.slices(keys, buckets) for keys in (block.words, block.pairs)]
     return pd.DataFrame({
         "block": docs["block"].iloc[0], "bucket": np.arange(buckets),
-        "words": [block.words[c].view(np.int64) for c in cuts[0]], "word_counts": [counts[0][c] for c in cuts[0]],
-        "pairs": [block.pairs[c].view(np.int64) for c in cuts[1]], "pair_counts": [counts[1][c] for c in cuts[1]],
+        "words": [_packed(block.words[c]) for c in cuts[0]], "word_counts": [counts[0][c] for c in cuts[0]],
+        "pairs": [_packed(block.pairs[c]) for c in cuts[1]], "pair_counts": [counts[1][c] for c in cuts[1]],
     })
 
 
@@ -65,9 +87,10 @@ def _answers(asked: pd.DataFrame) -> pd.DataFrame:
     """The counts in the whole corpus of the n-grams that each block asked for."""
     out = asked[["block", "bucket"]].copy()
     for kind in ("word", "pair"):
-        keys, at = np.unique(np.concatenate(asked[f"{kind}s"].tolist()), return_inverse=True)
+        wanted = [_unpacked(k) for k in asked[f"{kind}s"]]
+        keys, at = np.unique(np.concatenate(wanted), return_inverse=True)
         total = np.bincount(at, np.concatenate(asked[f"{kind}_counts"].tolist()), len(keys)).astype(np.int64)
-        out[f"{kind}_counts"] = np.split(total[at], np.cumsum(asked[f"{kind}s"].map(len))[:-1])
+        out[f"{kind}_counts"] = np.split(total[at], np.cumsum([len(k) for k in wanted])[:-1])
         if kind == "word":
             out["known"], out["total"] = int((total > 0).sum()), int(total.sum())
     return out
@@ -85,20 +108,30 @@ def _cells(pair: np.ndarray, context: np.ndarray, word: np.ndarray, size: int) -
 def _measured(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
     """For each text, the base score and how many tokens fall in each cell; likewise once for the block, deleted."""
     block, answers = Block(docs["text"]), answers.sort_values("bucket")
-    word = np.concatenate(answers["word_counts"].tolist())[block.word_at]
-    pair = np.concatenate(answers["pair_counts"].tolist())[block.pair_at]
-    total = int(answers["total"].sum())
-    size, context, doc = total + int(answers["known"].sum()) + 1, np.roll(word, 1), np.repeat(np.arange(len(docs)), block.lengths)
-    cells, n = np.unique(doc * (CONTEXTS * PLACES) + _cells(pair, context, word, size), return_counts=True)
-    cuts = np.searchsorted(cells, np.arange(1, len(docs)) * (CONTEXTS * PLACES))
+    words, pairs = (np.concatenate(answers[c].tolist()) for c in ("word_counts", "pair_counts"))
+    total, n_docs = int(answers["total"].sum()), len(docs)
+    size = total + int(answers["known"].sum()) + 1
+    before, doc = np.roll(block.word_at, 1), np.repeat(np.arange(n_docs), block.lengths)
+    train, known, base = docs["train"].to_numpy(bool), np.zeros(n_docs), np.zeros(n_docs)
+    cells, held = np.empty(len(doc), np.int64), np.zeros(CONTEXTS * PLACES, np.int64)
+    for i in range(0, len(doc), CHUNK):
+        part = slice(i, i + CHUNK)
+        of, word, context, pair = doc[part], words[block.word_at[part]], words[before[part]], pairs[block.pair_at[part]]
+        cells[part] = of * (CONTEXTS * PLACES) + _cells(pair, context, word, size)
+        first, last = of[0], of[-1] + 1
+        known[first:last] += np.bincount(of - first, word > 0)
+        base[first:last] += np.bincount(of - first, np.log10((word + 1) / size))
+        seen = train[of]
+        held += np.bincount(_cells(pair[seen] - 1, context[seen] - 1, word[seen] - 1, size - 1), minlength=len(held))
+    cells, n = np.unique(cells, return_counts=True)
+    cuts = np.searchsorted(cells, np.arange(1, n_docs) * (CONTEXTS * PLACES))
     out = pd.DataFrame({
-        "doc_id": docs["doc_id"], "train": docs["train"], "n_tokens": block.lengths, "n_known": np.bincount(doc, word > 0, len(docs)).astype(np.int64),
-        "train_tokens": total, "base_score": np.bincount(doc, np.log10((word + 1) / size), len(docs)),
+        "doc_id": docs["doc_id"], "train": docs["train"], "n_tokens": block.lengths, "n_known": known.astype(np.int64),
+        "train_tokens": total, "base_score": base,
         "cells": np.split((cells % (CONTEXTS * PLACES)).astype(np.int32), cuts), "counts": np.split(n.astype(np.int32), cuts), "deleted": False,
     })
-    seen = np.repeat(docs["train"].to_numpy(bool), block.lengths)
-    left, n = np.unique(_cells(pair[seen] - 1, context[seen] - 1, word[seen] - 1, size - 1), return_counts=True)
-    held = {"train": True, "train_tokens": total, "cells": left.astype(np.int32), "counts": n.astype(np.int32), "deleted": True}
+    left = np.flatnonzero(held)
+    held = {"train": True, "train_tokens": total, "cells": left.astype(np.int32), "counts": held[left].astype(np.int32), "deleted": True}
     return pd.concat([out.astype({"doc_id": object}), pd.DataFrame([held])], ignore_index=True)
 
 
@@ -137,12 +170,13 @@ def score_texts(docs: DataFrame, train: Column, block_bytes: int = BLOCK_BYTES)
     empty texts are an end mark. Without training texts only the unigram
     estimate counts. Repeated rows are scored, and learned, as often as they occur.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A row counts as some bytes, so that many empty texts are dealt out as well.
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     blocks, id_type = 1 + size // block_bytes, dict(docs.dtypes)["doc_id"]
-    dealt = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"), F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
+    dealt = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
     asked = dealt.groupBy("block").applyInPandas(
         lambda rows: _requests(rows, blocks),
-        "block long, bucket long, words array<long>, word_counts array<int>, pairs array<long>, pair_counts array<int>",
+        "block long, bucket long, words binary, word_counts array<int>, pairs binary, pair_counts array<int>",
     )
     answers = asked.groupBy("bucket").applyInPandas(
         _answers, "block long, bucket long, word_counts array<long>, pair_counts array<long>, known long, total long"
