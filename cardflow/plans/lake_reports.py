@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cardflow.operators import audits, reports, runs, sketches
 from cardflow.operators.curate import lake_base_rows
 from cardflow.functions.cleaning import state_or_unknown
-from cardflow.sources.tables import read_table
+from cardflow.session import run_dir, shared_dir
+from cardflow.sources.tables import read_if_present, read_table, table_path
 
 BASE_ROWS_SQL = """
 base AS (
@@ -30,8 +31,28 @@ base AS (
 """
 
 
+# Where this process wrote the base rows of each state of a lake.
+_settled: dict[tuple, str] = {}
+
+
 def base_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lake_base_rows(read_table(spark, data_dir, "lake_txns"))
+    """The base rows of the lake, settled once for all reports.
+
+    The first report since the lake's files changed writes them to the shared
+    folder. Every report then reads only its own columns of that table.
+    """
+    lake, path = read_table(spark, data_dir, "lake_txns"), table_path(data_dir, "lake_txns")
+    # One row per file; the contents aren't read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    state = files.agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first()
+    key = (shared_dir(spark), path, *state)
+    found = read_if_present(spark, lake.schema, _settled[key]) if key in _settled else None
+    if found is None:
+        folder = run_dir(spark, "lake_base_rows")
+        lake_base_rows(lake).write.parquet(folder)
+        _settled[key] = folder
+        found = spark.read.schema(lake.schema).parquet(folder)
+    return found
 
 
 def volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
