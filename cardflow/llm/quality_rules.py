@@ -96,16 +96,18 @@ def divergence(own: Column, reference: Column) -> Column:
 
 
 def judge_quality(
-    docs: DataFrame, most_chars: float = 0.3, most_words: float = 0.3, chars_from: int = 50, words_from: int = 400
+    docs: DataFrame, most_chars: float = 0.3, most_words: float = 0.18, chars_from: int = 50, chance: float = 1.2
 ) -> DataFrame:
     """Keep or drop each document by its divergence from its language.
 
     A language's reference is the sum of the histograms of all its documents
     that pass the base rule: character classes, and common words against all
     others. A document is dropped if the Jensen-Shannon distance of either
-    histogram exceeds its limit. Short texts stray by chance, so the class
-    histogram counts from ``chars_from`` words on, and the word histogram,
-    which needs more text, from ``words_from`` words on.
+    histogram exceeds its limit. Short texts stray by chance: the class
+    histogram counts from ``chars_from`` words on, and the limit of the word
+    histogram is ``most_words`` plus ``chance`` over the square root of the
+    number of words, as a sample's distance shrinks. Both numbers have the
+    fewest errors on labelled documents.
 
     The base rule drops texts of fewer than ten words, and those with over a
     fifth of the words inside repeated five-word windows. Null
@@ -126,7 +128,7 @@ def judge_quality(
     )
     joined = measured.join(references, F.col("lang").eqNullSafe(F.col("of")), "left")
     strays = ((F.col("n_words") >= chars_from) & (F.col("char_distance") > most_chars)) | (
-        (F.col("n_words") >= words_from) & (F.col("word_distance") > most_words)
+        F.col("word_distance") > most_words + chance / F.sqrt("n_words")
     )
     return (
         joined.withColumn("char_distance", divergence(F.col("chars"), F.col("lang_chars")))

@@ -118,6 +118,14 @@ def test_rules_drop_what_diverges(make_docs, odd_texts):
     assert [r.kept for r in rows] == [True] * len(plain) + [False]
 
 
+def test_rules_drop_short_texts_without_common_words(make_docs):
+    # Word lists made up for the test; a third of a plain text's words are common ones.
+    plain = [" ".join(w for k in range(n) for w in ("the" if k % 2 else "of", f"a{k}b", f"c{i}d")) for i, n in enumerate(range(20, 60))]
+    junk = [" ".join(f"e{k}f" for k in range(n)) for n in (120, 200, 399)]
+    rows = judge_quality(make_docs([*plain, *junk])).orderBy("doc_id").collect()
+    assert [r.kept for r in rows] == [True] * len(plain) + [False] * len(junk)
+
+
 def test_divergence_of_histograms(spark):
     rows = [([1.0, 1.0], [1.0, 1.0]), ([3.0, 0.0], [0.0, 5.0]), ([1.0, 0.0], [1.0, 1.0]), ([1.0, 0.0], None)]
     found = spark.createDataFrame(rows, "p array<double>, q array<double>").select(divergence(F.col("p"), F.col("q"))).collect()
