@@ -9,39 +9,73 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest, xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest
 
 from cardflow.llm.common import free_name, written
 
-SENTENCE_END = re.compile(r"[.!?]\s+|\n\s*")
+SENTENCE_END = re.compile(r"[.!?\n。！？](?:[ \t-\r]+|(?<=[\n。！？]))")
+# An odd factor, and its inverse modulo 2**64, for hashes of runs of words.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
+# Scripts without spaces between words (Thai to Khmer, Chinese, Japanese): every character counts as a word.
+UNSPACED = r"฀-໿က-႟ក-៿⺀-鿿豈-﫿＀-￯\U00020000-\U0003ffff"
+UNSPACED_WORD = re.compile(rf"[{UNSPACED}]|[^ \t-\r{UNSPACED}]+")
 
 
-def sentence_spans(text: str | None, sentences: int, words: int) -> list[tuple[int, int, int]]:
-    """Hash, start and end (code points) of the runs of consecutive sentences.
+def _words(text: str) -> tuple[list[bytes], np.ndarray]:
+    """The words of a text and where they start (code points)."""
+    if not text.isascii() and re.search(f"[{UNSPACED}]", text):
+        found = [(m[0].encode("utf-8", "surrogatepass"), m.start()) for m in UNSPACED_WORD.finditer(text)]
+        return [w for w, _ in found], np.array([a for _, a in found], np.int64)
+    points = np.frombuffer(text.encode("latin-1", "replace"), np.uint8)
+    blank = np.concatenate([[True], (points == 32) | ((points >= 9) & (points <= 13))])
+    return text.encode("utf-8", "surrogatepass").split(), np.flatnonzero(blank[:-1] & ~blank[1:])
 
-    A run has at least ``sentences`` sentences and ``words`` words in all. From
-    each sentence the shortest run forwards counts, and the shortest one
-    backwards; so every sentence of a shared passage lies in a run that ends
-    within it. White space doesn't matter for the hash.
+
+def cuts(hashes: np.ndarray, ends: np.ndarray, most: int) -> np.ndarray:
+    """Where a text is cut into pieces of ``most`` words at most, as numbers of words before the cut.
+
+    ``hashes`` are those of the words, ``ends`` the ends of sentences. Of any
+    ``most`` words in a row, one has a cut behind it: the last that ends a
+    sentence, or else the last with the lowest hash. So the words of a passage
+    alone decide where it is cut, whatever stands around it.
+    """
+    n = len(hashes)
+    lowest = (hashes >> np.uint64(32)).astype(np.int64) + 1
+    lowest[ends[ends > 0] - 1] = 0
+    lowest = (lowest << 30) - np.arange(n)
+    width = 1
+    while width < most and width < n:
+        step = min(width, most - width, n - width)
+        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+    return np.unique(np.concatenate([[0, n], ends, (-lowest & ((1 << 30) - 1)) + 1]))
+
+
+def passage_spans(text: str | None, words: int, piece: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end (code points) of the runs of consecutive pieces.
+
+    Pieces are sentences, and parts of those over ``piece`` words. A run has at
+    least ``words`` words. From each piece the shortest run forwards counts, and
+    the shortest one backwards; so every piece of a shared passage lies in a
+    run that ends within it. White space doesn't matter for the hash.
     """
-    if not text:
-        return []
-    ends = [m.end() for m in SENTENCE_END.finditer(text)]
-    if not ends or ends[-1] < len(text):
-        ends.append(len(text))
-    starts = [0, *ends[:-1]]
-    split = [text[a:b].encode("utf-8", "surrogatepass").split() for a, b in zip(starts, ends)]
-    total = np.cumsum([0, *map(len, split)])
-    n = len(ends)
-    if total[-1] < words or n < sentences:
-        return []
-    digests = b"".join([xxh3_64_digest(b" ".join(s)) for s in split])
+    split, starts = _words(text or "")
+    if len(split) < words:
+        return (np.zeros(0, np.int64),) * 3
+    hashes = np.fromiter(map(xxh3_64_intdigest, split), np.uint64, len(split))
+    ends = np.searchsorted(starts, np.array([m.end() for m in SENTENCE_END.finditer(text)], np.int64))
+    total = cuts(hashes, ends, piece)
     # Forwards: the first end that gives enough words, from each start; backwards likewise.
-    last = np.maximum(np.searchsorted(total, total[:-1] + words), np.arange(n) + sentences)
-    first = np.minimum(np.searchsorted(total, total[1:] - words, "right") - 1, np.arange(1, n + 1) - sentences)
-    runs = {(i, j) for i, j in enumerate(last.tolist()) if j <= n}
-    runs.update((i, j) for j, i in enumerate(first.tolist(), 1) if i >= 0)
-    return [(xxh3_64_intdigest(digests[8 * i : 8 * j]) - (1 << 63), starts[i], ends[j - 1]) for i, j in runs]
+    last = np.searchsorted(total, total + words)
+    first = np.searchsorted(total, total - words, "right") - 1
+    i, j = np.flatnonzero(last < len(total)), np.flatnonzero(first >= 0)
+    j = j[last[first[j]] != j]
+    i, j = np.concatenate([i, first[j]]), np.concatenate([last[i], j])
+    # A run's hash is the sum of its words' hashes times FACTOR to the power of their place in it.
+    powers = lambda factor: np.cumprod(np.r_[np.uint64(1), np.full(len(split), factor, np.uint64)])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(FACTOR)[:-1])])[total]
+    at = np.concatenate([[0], starts[total[1:-1]], [len(text)]])
+    return ((sums[j] - sums[i]) * powers(INVERSE)[total[i]]).view(np.int64), at[i], at[j]
 
 
 def without(text: str | None, spans: list | None) -> str | None:
@@ -55,13 +89,16 @@ def without(text: str | None, spans: list | None) -> str | None:
     return "".join([*kept, text[at:]])
 
 
-def drop_repeated_spans(docs: DataFrame, sentences: int = 2, words: int = 25) -> DataFrame:
-    """Remove the sentences of every passage that occurred before.
+def drop_repeated_spans(docs: DataFrame, words: int = 25, piece: int = 13) -> DataFrame:
+    """Remove every passage that occurred before.
 
-    Runs of consecutive sentences are hashed and joined over the whole corpus.
-    The first occurrence of a run, by doc_id and position, stays; sentences
-    inside any later occurrence go, also within one document. A passage of one
-    sentence, or of fewer than ``words`` words, is no run.
+    Texts are cut into sentences, and those into pieces of ``piece`` words at
+    most, at places that the words decide. Runs of consecutive pieces are
+    hashed and joined over the whole corpus. The first occurrence of a run, by
+    doc_id and position, stays; pieces inside any later occurrence go, also
+    within one document. A passage of fewer than ``words`` words is no run; one
+    of ``words + 2 * piece`` words always holds a run, with or without
+    punctuation. At its ends, parts of pieces can stay.
 
     Returns every row and column with the shorter ``text``, and a last column
     ``removed_chars`` (underscores added if the name is taken). Null and empty
@@ -71,16 +108,18 @@ def drop_repeated_spans(docs: DataFrame, sentences: int = 2, words: int = 25) ->
 
     def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(h, d, a, b) for d, t in zip(batch["doc_id"], batch["text"]) for h, a, b in sentence_spans(t, sentences, words)]
-            yield pd.DataFrame(found, columns=["span", "doc_id", "start", "end"])
+            found = [passage_spans(t, words, piece) for t in batch["text"]]
+            span, start, end = (np.concatenate(part) for part in zip(*found)) if found else passage_spans(None, words, piece)
+            ids = batch["doc_id"].repeat([len(f[0]) for f in found]).to_numpy()
+            yield pd.DataFrame({"span": span, "doc_id": ids, "start": start, "end": end})
 
     runs = docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(
         spans, f"span long, doc_id {dict(docs.dtypes)['doc_id']}, start int, end int"
     )
     place = F.struct("doc_id", "start")
     repeated = written(
-        runs.groupBy(F.col("span").alias("of")).agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where("first <> last").select("of", "first"),
+        runs.groupBy(F.col("span").alias("of")).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        .where("n > 1").select("of", "first"),
         "repeated-spans",
     )
     later = (

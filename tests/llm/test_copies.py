@@ -51,6 +51,20 @@ def test_repeated_passage_stays_once(make_docs):
     assert found == [texts[0], f"{own[2]}\n{own[3]}", texts[2]]
 
 
+def test_repeated_passage_without_sentences_stays_once(make_docs):
+    # Words and Chinese characters made up for the test.
+    rng = random.Random(5)
+    own = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(3)]
+    passage = " ".join(f"p{rng.randrange(10**6)}" for _ in range(60))
+    chinese = "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(200))
+    same = "word " * 60
+    texts = [f"{own[0]} {passage}", f"{own[1]} {passage} {own[2]}", passage, passage, chinese, chinese, same, same]
+    found = [r.text for r in drop_repeated_spans(make_docs(texts)).orderBy("doc_id").collect()]
+    assert found[0] == texts[0] and found[4] == chinese and found[3] == found[5] == found[7] == ""
+    assert own[1] in found[1] and own[2] in found[1]
+    assert len(set(found[1].split()) & set(passage.split())) < 26
+
+
 def test_fingerprints_of_edited_texts(make_docs, odd_texts):
     texts = [t or "" for t in odd_texts]
     docs = make_docs(odd_texts, first=250)  # over a border between cells of ids
