@@ -11,23 +11,33 @@ from cardflow.llm.common import COMMON_WORDS
 
 # doc_ids that share all but their last CELL_BITS bits are put in order together.
 CELL_BITS, GROUP_BITS = 8, 12
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+PUNCTUATION = ".,;:!?\"'`()[]{}*_-–—…“”„‘’«»¿¡。，、；：！？「」（）"
 
 
 def words_after_start(text: Column) -> Column:
-    """An empty word for the start of the text, then its words in lower case (A-Z)."""
-    lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    """An empty word for the start of the text, then its words in lower case (A-Z), without punctuation."""
+    lower = F.translate(F.coalesce(text, F.lit("")), CAPITALS + PUNCTUATION, CAPITALS.lower() + " " * len(PUNCTUATION))
     return F.array_prepend(F.array_remove(F.split(lower, r"[\x20\x09-\x0D]+"), ""), F.lit(""))
 
 
-def signatures(words: Column, anchors: Sequence[str], chain: int, reach: int) -> Column:
+def are_anchors(words: Column, anchors: Sequence[str]) -> Column:
+    """For each word, whether it is the start of the text or one of ``anchors``."""
+    return F.transform(words, lambda w: w.isin(["", *dict.fromkeys(anchors)]))
+
+
+def signatures(words: Column, known: Column, anchors: Sequence[str], chain: int, reach: int) -> Column:
     """The sorted set of a text's spot signatures, each hashed to 32 bits.
 
     Every anchor word gives one: itself and the next ``chain`` content words,
-    looked for among the ``reach`` words behind it. The start of the text is
-    an anchor too, so texts without common words have a signature.
+    looked for among the ``reach`` words behind it. ``known`` are the words'
+    ``are_anchors``. A word with no anchor among the ``chain`` words before it
+    is an anchor too. So every word is in a signature, in any language, and an
+    edit changes only the signatures around it.
     """
     common = ["", *dict.fromkeys(anchors)]
-    spots = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: F.element_at(words, i).isin(common))
+    near = lambda i: F.slice(known, F.greatest(i - chain, F.lit(1)), chain + 1)
+    spots = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: F.element_at(known, i) | ~F.array_contains(near(i), True))
     content = lambda i: F.slice(F.filter(F.slice(words, i + 1, reach), lambda w: ~w.isin(common)), 1, chain)
     return F.array_sort(F.array_distinct(F.transform(spots, lambda i: F.hash(F.element_at(words, i), content(i)))))
 
@@ -71,8 +81,8 @@ def fingerprint_edits(
 
     The edited text has its last half (rounded down) replaced by as many code
     points from the start of the next document by doc_id; the first document
-    follows the last. Fingerprints are the sorted spot signatures, so equal
-    texts have equal ones.
+    follows the last. Fingerprints are the sorted spot signatures, so texts
+    with equal words have equal ones.
 
     Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     n_signatures``, and ``near_edited`` and ``near_next``: the likeness to the
@@ -89,10 +99,12 @@ def fingerprint_edits(
         .withColumn("edited", F.concat(F.left(F.col("text"), F.length("text") - half), F.left(text("next"), half)))
         .withColumn("words", words_after_start(F.col("text")))
         .withColumn("edited_words", words_after_start(F.col("edited")))
-        .withColumn("own", signatures(F.col("words"), anchors, chain, reach))
+        .withColumn("known", are_anchors(F.col("words"), anchors))
+        .withColumn("edited_known", are_anchors(F.col("edited_words"), anchors))
+        .withColumn("own", signatures(F.col("words"), F.col("known"), anchors, chain, reach))
         .withColumn("next_own", F.lead("own").over(order))
         .where("not lent")
-        .withColumn("edited_own", signatures(F.col("edited_words"), anchors, chain, reach))
+        .withColumn("edited_own", signatures(F.col("edited_words"), F.col("edited_known"), anchors, chain, reach))
         .select(
             "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
             prints("own").alias("fingerprint"), prints("edited_own").alias("edited_fingerprint"),

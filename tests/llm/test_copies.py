@@ -77,3 +77,12 @@ def test_fingerprints_of_edited_texts(make_docs, odd_texts):
         assert edited != text or row.near_edited == 1
     assert found[4].fingerprint == found[5].fingerprint and found[4].near_next == 1
     assert found[7].near_edited > 0.2 > found[9].near_next
+
+
+def test_fingerprints_cover_texts_without_common_words(make_docs):
+    words = [f"w{i}x" for i in range(60)]
+    changed = [" ".join([*words[:k], "new", *words[k + 1 :]]) for k in range(60)]
+    texts = [" ".join(words), *changed, "See the, river bank", "see the river: bank!"]
+    found = [r.fingerprint for r in fingerprint_edits(make_docs(texts)).orderBy("doc_id").collect()]
+    assert len(set(found[:61])) == 61 and found[61] == found[62]
+    assert all(len(set(found[0].split()) - set(f.split())) <= 3 for f in found[1:61])
