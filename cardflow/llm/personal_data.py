@@ -18,8 +18,17 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# What an unseen identifier can look like: one word with at least four digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9._@+-])[A-Za-z._@+-]*+[0-9][A-Za-z0-9._@+-]*+")
+# What an unseen identifier can look like: a word with digits and the groups of digits
+# behind it, some in brackets, or an address, whose @ and dots can be spelled out in brackets.
+NUMBER = re.compile(
+    r"(?<![A-Za-z0-9._@+-])(?:(?:\+?[0-9]++[\x20.-]?|\+)?\([0-9]++\)|[A-Za-z._@+-]*+[0-9][A-Za-z0-9._@+-]*+)"
+    r"(?:(?<=[0-9)-])(?:[\x20\xA0]?[/-][\x20\xA0]?|[\x20\xA0.])?+(?:\([0-9]++\)|[0-9]++(?![A-Za-z_@])))*+"
+)
+AT = re.compile(r"@|[(\[{]\x20?(?:at|@)\x20?[)\]}]", re.I)
+DOT = r"(?:\.|\x20?[(\[{]\x20?(?:dot|\.)\x20?[)\]}]\x20?)"
+ADDRESS = re.compile(
+    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]++(?:{DOT}[A-Za-z0-9_%+-]++)*+\x20?(?:{AT.pattern})\x20?[A-Za-z0-9-]++(?:{DOT}[A-Za-z0-9-]++)*+", re.I
+)
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 # Characters before an identifier in which its two context words are read.
 CONTEXT = 80
@@ -61,24 +70,36 @@ def fixed_formats(text: str | None) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Start and end of what can be an identifier between the known spans:
+    addresses, and groups of four digits or more in all."""
+
+    def between(pattern: re.Pattern, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        for (_, start), (end, _) in zip([(0, 0), *taken], [*taken, (len(text), 0)]):
+            for m in pattern.finditer(text, start, max(start, end)):
+                # A word that goes on into a known span is part of it.
+                if m.end() < end or end == len(text) or not text[end - 1].isalnum():
+                    yield m.span()
+
+    taken = [(a, b) for a, _, b in spans]
+    found = list(between(ADDRESS, taken)) if AT.search(text) else []
+    for a, b in between(NUMBER, sorted([*taken, *found])):
+        while text[b - 1] in "._@+-":
+            b -= 1
+        if sum(c in "0123456789" for c in text[a:b]) >= 4:
+            found.append((a, b))
+    return found
+
+
 def mentions(text: str | None, spans: list[tuple[int, int, int]]) -> list[tuple]:
     """Every identifier with its lexical pattern: the two words before it.
 
-    Known spans have their kind. Words with four digits or more that overlap
-    none have kind null. Gives ``pattern, instance`` (a hash), ``kind, start, end``.
+    Known spans have their kind. ``candidates``, which overlap none, have kind
+    null. Gives ``pattern, instance`` (a hash), ``kind, start, end``.
     """
     if not text:
         return []
-    found, taken = [(a, k, b) for a, k, b in spans], iter([*spans, (len(text) + 1, 0, 0)])
-    start, _, end = next(taken)
-    for m in CANDIDATE.finditer(text):
-        a, b = m.span()
-        while text[b - 1] in "._@+-":
-            b -= 1
-        while end <= a and start <= len(text):
-            start, _, end = next(taken)
-        if b <= start and sum(c in "0123456789" for c in text[a:b]) >= 4:
-            found.append((a, None, b))
+    found = [*((a, k, b) for a, k, b in spans), *((a, None, b) for a, b in candidates(text, spans))]
     context = lambda a: " ".join(text[max(0, a - CONTEXT) : a].lower().split()[-2:])
     return [(p, xxh64_intdigest(text[a:b].encode("utf-8", "surrogatepass")) - (1 << 63), k, a, b) for a, k, b in found if (p := context(a))]
 
@@ -152,8 +173,8 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least: float = 0.7) ->
     E-mail and IPv4 addresses, card and phone numbers in their fixed formats
     are the seeds. The two words before an identifier are a pattern; patterns
     and instances form a graph over the whole corpus that ``score_patterns``
-    weighs in ``rounds`` rounds. Words with digits that follow a pattern of
-    high confidence are taken for identifiers of its kind.
+    weighs in ``rounds`` rounds. Groups of digits and addresses of any form that
+    follow a pattern of high confidence are taken for identifiers of its kind.
 
     Returns ``doc_id, base, spans``: arrays of ``start, kind, end`` in code
     points, sorted, ``kind`` a place in ``KINDS``; ``base`` has the seeds only.

@@ -10,7 +10,7 @@ from cardflow.llm.classifier import FEATURES, fit_additive, score_quality, train
 from cardflow.llm.language_model import score_texts
 from cardflow.llm.mixing import mix_sources, repetition_rates, source_targets
 from cardflow.llm.packing import best_fit, pack_sequences
-from cardflow.llm.personal_data import KINDS, find_personal_data, fixed_formats, mask_personal_data
+from cardflow.llm.personal_data import KINDS, candidates, find_personal_data, fixed_formats, mask_personal_data
 from cardflow.llm.quality_rules import divergence, judge_quality, repeated_window_words
 from cardflow.llm.sharding import interleave_shards
 
@@ -151,3 +151,19 @@ def test_context_reveals_unseen_identifiers(make_docs):
     assert rows[21].spans == [] and rows[0].spans == rows[0].base != []
     masked = {r.doc_id: r.text for r in mask_personal_data(docs).collect()}
     assert masked[20] == "Now call me: <phone> today" and masked[0] == "Please call me: <phone> or write." and masked[22] is None
+
+
+def test_context_reveals_whole_identifiers(make_docs):
+    # Addresses and phone numbers made up for the test.
+    known = [f"Please call me: +1 555 01{i:02d} 99{i:02d} or write to: p{i}@example.org today" for i in range(20)]
+    numbers = ["0555 0199 77", "(555) 010-9999", "0555.0199.77", "555 (0199) 77", "0555 / 0199-77"]
+    addresses = ["jane(at)example.org", "jane.doe [at] example [dot] org", "jane@localhost"]
+    texts = [*(f"Now call me: {n}. Thanks" for n in numbers), *(f"Or write to: {a}, please" for a in addresses)]
+    found = [r.text for r in mask_personal_data(make_docs([*known, *texts])).orderBy("doc_id").collect()]
+    assert found[20:] == ["Now call me: <phone>. Thanks"] * len(numbers) + ["Or write to: <email>, please"] * len(addresses)
+
+
+def test_candidates_lie_between_known_spans():
+    # Addresses and numbers made up for the test.
+    text = "10.0.0.1 0555 0199 and x1234@mail.example.org or 12 34. 5678 (0199) ab"
+    assert [text[a:b] for a, b in candidates(text, fixed_formats(text))] == ["0555 0199", "12 34", "5678 (0199)"]
