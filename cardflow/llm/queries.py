@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.llm import (
-    classifier, language_model, mixing, packing, personal_data, quality_rules, repeated_spans, sharding, simhash, spot_signatures,
+    classifier, language_model, mixing, packing, personal_data, pieces, quality_rules, repeated_spans, sharding, simhash, spot_signatures,
 )
 
 
@@ -94,3 +94,14 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "source", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's tokens and of the text that they give back."""
+    model = pieces.model_path()
+    encoded = pieces.encode_texts(_table(spark, sf_dir, "documents").select("doc_id", "text"), model)
+    decoded = pieces.decode_tokens(encoded, model, text="decoded")
+    return decoded.select(
+        "doc_id", F.floor(F.octet_length("tokens") / 4).alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
