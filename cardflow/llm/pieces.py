@@ -20,8 +20,8 @@ PART_START = re.compile(f"(?<!{SPACE}){SPACE}")
 LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 # Characters of a text that are cut into parts at a time.
 CHUNK = 1 << 20
-# Longer parts are encoded anew each time; so many shorter ones are remembered.
-LONGEST_KEPT, MOST_KEPT = 40, 1 << 20
+# Longer parts are encoded anew each time. So many shorter ones, prefixes and neighbours are remembered at most.
+LONGEST_KEPT, MOST_KEPT = 40, 400_000
 
 
 class PieceTable(dict):
@@ -38,21 +38,23 @@ class PieceTable(dict):
         read = SentencePieceProcessor(model_proto=model)
         ids = range(read.get_piece_size())
         special = lambda i: read.is_control(i) or read.is_unknown(i) or read.is_unused(i) or read.is_byte(i)
-        self.id_of = {read.id_to_piece(i): i for i in ids if not special(i)}
-        self.score = {piece: read.get_score(i) for piece, i in self.id_of.items()}
-        self.byte_ids = [read.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.start, self.end = (np.array([i], "<u4").tobytes() for i in (read.bos_id(), read.eos_id()))
+        id_of = {read.id_to_piece(i): i for i in ids if not special(i)}
+        self.score = {piece: read.get_score(i) for piece, i in id_of.items()}
+        byte_ids = [read.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        token = lambda i: i.to_bytes(4, "little")
+        self.token_of = {piece: token(i) for piece, i in id_of.items()}
+        self.byte_tokens, self.start, self.end = [*map(token, byte_ids)], token(read.bos_id()), token(read.eos_id())
         self.bytes_of = [b"" if special(i) else read.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
-        for b, i in enumerate(self.byte_ids):
+        for b, i in enumerate(byte_ids):
             self.bytes_of[i] = bytes([b])
         self.halves: dict[str, tuple[str, str] | None] = {}
         self.neighbours: dict[tuple[str, str], bool] = {}
-        self.ending: dict[str, list[str] | None] = dict.fromkeys(p[:i] for p in self.id_of for i in range(len(p) + 1))
+        self.ending: dict[str, list[str] | None] = dict.fromkeys(p[:i] for p in id_of for i in range(len(p) + 1))
         self.last = {"": ("", "")}
         # No piece goes on with a space behind another character, so a text is encoded in parts.
         # Letters and other characters are parted too, unless the vocabulary has a piece with both.
         mixed = re.compile(f"[{LETTERS}][^{LETTERS}{SPACE}]|[^{LETTERS}{SPACE}][{LETTERS}]")
-        whole = any(map(mixed.search, self.id_of))
+        whole = any(map(mixed.search, id_of))
         self.part = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if whole else f"{SPACE}*[{LETTERS}]+|{SPACE}*[^{LETTERS}{SPACE}]+|{SPACE}+")
 
     def after(self, state: str, character: str) -> str:
@@ -66,7 +68,7 @@ class PieceTable(dict):
         """The pieces that end where the automaton is in this state; those that merging never makes are left out."""
         if self.ending[state] is None:
             ends = (state[i:] for i in range(len(state) - 1))
-            self.ending[state] = [e for e in ends if e in self.id_of and self.last_merge(e)]
+            self.ending[state] = [e for e in ends if e in self.score and self.last_merge(e)]
         return self.ending[state]
 
     def last_merge(self, piece: str) -> tuple[str, str] | None:
@@ -91,7 +93,8 @@ class PieceTable(dict):
         what then stood at the border would have merged across it before.
         """
         key = left, right
-        if key not in self.neighbours:
+        apart = self.neighbours.get(key)
+        if apart is None:
             score, apart = self.score, left + right not in self.score
             while apart and (len(left) > 1 or len(right) > 1):
                 undo_left = len(right) == 1 or len(left) > 1 and score[left] < score[right]
@@ -101,46 +104,42 @@ class PieceTable(dict):
                     merged, right = score[right], self.last_merge(right)[0]
                 across = score.get(left + right)
                 apart = across is None or (across <= merged if undo_left else across < merged)
-            if len(self.neighbours) > 4 * MOST_KEPT:
+            if len(self.neighbours) >= MOST_KEPT:
                 self.neighbours.clear()
             self.neighbours[key] = apart
-        return self.neighbours[key]
+        return apart
 
-    def pieces(self, part: str) -> list[str]:
-        """The pieces of a text: each prefix's last piece, followed back from the end.
+    def __missing__(self, part: str) -> bytes:
+        """The tokens of a part: each prefix's last piece, followed back from the end.
 
         Words begin alike, so what is found for their prefixes is kept.
         """
-        known = min(len(part), LONGEST_KEPT)
-        while part[:known] not in self.last:
+        short = len(part) <= LONGEST_KEPT
+        last, keys = (self.last, [part[:i] for i in range(len(part) + 1)]) if short else ({0: ("", "")}, range(len(part) + 1))
+        known = len(part)
+        while keys[known] not in last:
             known -= 1
-        last, state = [self.last[part[:i]][0] for i in range(known + 1)], self.last[part[:known]][1]
-        for at in range(known, len(part)):
-            state, found = self.after(state, part[at]), part[at]
-            for piece in self.ending_in(state):
-                before = last[at + 1 - len(piece)]
+        state = last[keys[known]][1]
+        for at in range(known + 1, len(part) + 1):
+            state = self.after(state, part[at - 1])
+            found = part[at - 1]
+            for piece in self.ending[state] or self.ending_in(state):
+                before = last[keys[at - len(piece)]][0]
                 if not before or self.may_meet(before, piece):
                     found = piece
                     break
-            last.append(found)
-            if at < LONGEST_KEPT:
-                self.last[part[: at + 1]] = found, state
-        out, at = [], len(part)
+            last[keys[at]] = found, state
+        tokens, at = [], len(part)
         while at:
-            out.append(last[at])
-            at -= len(last[at])
-        return out[::-1]
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) + len(self.last) > MOST_KEPT:
-            self.clear()
-            self.last = {"": ("", "")}
-        ids: list[int] = []
-        for piece in self.pieces(part):
-            known = self.id_of.get(piece)
-            ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-        out = np.array(ids, "<u4").tobytes()
-        if len(part) <= LONGEST_KEPT:
+            piece = last[keys[at]][0]
+            tokens.append(self.token_of.get(piece) or b"".join(self.byte_tokens[b] for b in piece.encode()))
+            at -= len(piece)
+        out = b"".join(reversed(tokens))
+        if short:
+            if len(self) >= MOST_KEPT:
+                self.clear()
+            if len(last) >= MOST_KEPT:
+                self.last = {"": ("", "")}
             self[part] = out
         return out
 
