@@ -10,10 +10,12 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from cardflow.llm.common import free_name
+
 # Stands for a space in pieces.
 SPACE = "▁"
 PART_START = re.compile(f"(?<!{SPACE}){SPACE}")
@@ -169,33 +171,41 @@ def table_of(model: bytes) -> PieceTable:
     return PieceTable(model)
 
 
-def _applied(df: DataFrame, model_file: str, method: str, column: Column, kind: str) -> Column:
-    model = df.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
-
-    @F.pandas_udf(kind)
-    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        use = getattr(table_of(model.value), method)
-        for batch in batches:
-            yield pd.Series([use(value) for value in batch], dtype=object)
-
-    return apply(column)
-
-
 def model_path(name: str = "piece_bpe_32k.model") -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_texts(docs: DataFrame, model_file: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
+def encode_texts(docs: DataFrame, model_file: str, text: str = "text", tokens: str = "tokens", text_back: str | None = None) -> DataFrame:
     """Add each text's tokens as ``tokens``: 32-bit little-endian numbers, a start token first and an end token last.
 
     The tokens are those of the SentencePiece library for the same model, for
     models that merge pieces by score, keep texts as they are and fall back to
-    bytes. Null counts as empty, and repeated rows are encoded each.
+    bytes. Null counts as empty, and repeated rows are encoded each. With
+    ``text_back``, the text that the tokens give back is added under this name.
     """
-    return docs.withColumn(tokens, _applied(docs, model_file, "encode", F.col(text), "binary"))
+    model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
+
+    @F.pandas_udf("tokens binary, back string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        table = table_of(model.value)
+        for batch in batches:
+            ids = [table.encode(t) for t in batch]
+            yield pd.DataFrame({"tokens": ids, "back": [table.decode(i) if text_back else None for i in ids]}, dtype=object)
+
+    names = [tokens, text_back] if text_back else [tokens]
+    found = docs.withColumn(found_name := free_name(docs, "encoded"), encode(text))
+    return found.withColumns({n: F.col(found_name)[part] for n, part in zip(names, ("tokens", "back"))}).drop(found_name)
 
 
 def decode_tokens(docs: DataFrame, model_file: str, tokens: str = "tokens", text: str = "text") -> DataFrame:
     """Add the text of each row's ``tokens``; null counts as no tokens."""
-    return docs.withColumn(text, _applied(docs, model_file, "decode", F.col(tokens), "string"))
+    model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
+
+    @F.pandas_udf("string")
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        table = table_of(model.value)
+        for batch in batches:
+            yield pd.Series([table.decode(ids) for ids in batch], dtype=object)
+
+    return docs.withColumn(text, decode(tokens))

@@ -98,10 +98,8 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's tokens and of the text that they give back."""
-    model = pieces.model_path()
-    encoded = pieces.encode_texts(_table(spark, sf_dir, "documents").select("doc_id", "text"), model)
-    decoded = pieces.decode_tokens(encoded, model, text="decoded")
-    return decoded.select(
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return pieces.encode_texts(docs, pieces.model_path(), text_back="decoded").select(
         "doc_id", F.floor(F.octet_length("tokens") / 4).alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -42,10 +42,10 @@ def test_long_texts_are_cut_between_parts(library, monkeypatch):
 
 def test_documents_and_back(library, make_docs, odd_texts):
     docs = make_docs(odd_texts)
-    encoded = pieces.encode_texts(docs, pieces.model_path())
+    encoded = pieces.encode_texts(docs, pieces.model_path(), text_back="mix")
     rows = pieces.decode_tokens(encoded, pieces.model_path(), text="decoded").collect()
     assert len(rows) == len(odd_texts)
     for row in rows:
         assert tokens(row.tokens) == library.encode(row.text or "", add_bos=True, add_eos=True)
-        assert row.decoded == (row.text or "")
+        assert row.decoded == row.mix == (row.text or "")
     assert encoded.limit(0).count() == 0
