@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardflow.functions.cleaning import event_time, flag_fraud, format_txn_date, parse_amount
@@ -40,14 +40,14 @@ def curate(records: DataFrame, passthrough: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def keep_first(df: DataFrame, key: Sequence[str] = BUSINESS_KEY, order: Sequence[str] = ("seq",)) -> DataFrame:
+def keep_first(df: DataFrame, key: Sequence[str] = BUSINESS_KEY, order: Sequence[str | Column] = ("seq",)) -> DataFrame:
     """One row per ``key`` (nulls equal): the first by ``order`` (nulls first), with all its columns.
 
     Written as ``row_number() = 1`` so Spark plans a partial group limit
     before the shuffle: repeated keys are thinned on the map side and only
     referenced columns are carried.
     """
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).asc() for c in order])
+    w = Window.partitionBy(*key).orderBy(*[F.asc(c) for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
