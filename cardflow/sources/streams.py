@@ -36,25 +36,28 @@ def read_file_stream(
     return reader.parquet(path)
 
 
-def number_messages(records: DataFrame, most_partitions: int = 1024) -> DataFrame:
+# How many partitions a topic will ever have, at most. Keep it unchanged, or numbers repeat.
+MOST_PARTITIONS = 1024
+
+
+def number_messages(records: DataFrame) -> DataFrame:
     """Kafka records as ``seq, ingest_ts, key, value`` rows, as the landed files have them.
 
     ``seq`` is unique over the topic and rises within each partition: the
-    offset, then the partition. ``most_partitions`` bounds how many partitions
-    the topic will ever have; keep it unchanged, or numbers repeat.
+    offset, then the partition.
     """
-    seq = F.col("offset") * F.lit(most_partitions).cast("long") + F.col("partition")
+    seq = F.col("offset") * F.lit(MOST_PARTITIONS).cast("long") + F.col("partition")
     return records.select(seq.alias("seq"), F.col("timestamp").alias("ingest_ts"), "key", "value")
 
 
 def read_topic_stream(spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Stream a Kafka topic from its first message; needs Spark's Kafka connector on the classpath."""
+    """Stream a Kafka topic's records from the first; needs Spark's Kafka connector on the classpath."""
     reader = spark.readStream.format("kafka").options(
         **{"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
-    return number_messages(reader.load())
+    return reader.load()
 
 
 def read_transaction_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
