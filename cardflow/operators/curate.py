@@ -57,11 +57,11 @@ def dedupe_transactions(curated: DataFrame) -> DataFrame:
 
 
 # Order that picks the kept copy of a business key in the lake: lowest seq,
-# then the other columns, so copies that share a seq are settled the same way
-# on every run.
+# then the other columns in table order, so copies that share a seq are settled
+# the same way on every run.
 LAKE_KEEP_ORDER = (
-    "seq", "batch_id", "year", "month", "day", "merchant_city", "merchant_state", "zip", "is_fraud_label",
-    "is_fraud_flag", "exchange_rate", "amount_vnd", "event_ts",
+    "seq", "year", "month", "day", "merchant_city", "merchant_state", "zip", "is_fraud_label",
+    "is_fraud_flag", "exchange_rate", "amount_vnd", "event_ts", "batch_id", "p_year", "p_month", "p_day",
 )
 
 

@@ -8,51 +8,47 @@ in plain SQL over the ``lake_txns`` table, as a cross-check.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.operators import audits, reports, runs, sketches
-from cardflow.operators.curate import lake_base_rows
 from cardflow.functions.cleaning import state_or_unknown
-from cardflow.session import run_dir, shared_dir
-from cardflow.sources.tables import read_if_present, read_table, table_path
+from cardflow.session import shared_dir
+from cardflow.sources.report_table import ReportTable
+from cardflow.sources.tables import read_table, table_path
 
 BASE_ROWS_SQL = """
 base AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
       PARTITION BY user_id, card_id, txn_date, txn_time, amount_usd, merchant_name
-      ORDER BY seq NULLS FIRST, batch_id NULLS FIRST, year NULLS FIRST, month NULLS FIRST, day NULLS FIRST,
+      ORDER BY seq NULLS FIRST, year NULLS FIRST, month NULLS FIRST, day NULLS FIRST,
                merchant_city NULLS FIRST, merchant_state NULLS FIRST, zip NULLS FIRST,
                is_fraud_label NULLS FIRST, is_fraud_flag NULLS FIRST, exchange_rate NULLS FIRST,
-               amount_vnd NULLS FIRST, event_ts NULLS FIRST) AS rn
+               amount_vnd NULLS FIRST, event_ts NULLS FIRST, batch_id NULLS FIRST, p_year NULLS FIRST,
+               p_month NULLS FIRST, p_day NULLS FIRST) AS rn
     FROM lake_txns WHERE user_id IS NOT NULL) t
   WHERE rn = 1)
 """
 
 
-# Where this process wrote the base rows of each state of a lake.
-_settled: dict[tuple, str] = {}
-
-
 def base_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The base rows of the lake, settled once for all reports.
+    """The base rows of the lake, from a table that all reports share.
 
-    The first report since the lake's files changed writes them to the shared
-    folder. Every report then reads only its own columns of that table.
+    The first report since the lake's files changed makes the table in the
+    shared folder. Later ones, in any process, read only their own columns.
     """
     lake, path = read_table(spark, data_dir, "lake_txns"), table_path(data_dir, "lake_txns")
     # One row per file; the contents aren't read.
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    state = files.agg(F.count("*"), F.sum("length"), F.max("modificationTime")).first()
-    key = (shared_dir(spark), path, *state)
-    found = read_if_present(spark, lake.schema, _settled[key]) if key in _settled else None
-    if found is None:
-        folder = run_dir(spark, "lake_base_rows")
-        lake_base_rows(lake).write.parquet(folder)
-        _settled[key] = folder
-        found = spark.read.schema(lake.schema).parquet(folder)
-    return found
+    state = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    table = ReportTable(f"{shared_dir(spark)}/cardflow/report_tables/{state[0]}_{state[1] or 0:x}")
+    if table.table.version(spark) is None:
+        # Numbered by time, so that two processes that make it at once don't disturb each other.
+        table.update(lake, time.time_ns())
+    return table.read(spark)
 
 
 def volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.schemas import DAY_PARTITIONS, LAKE_TXNS
+from cardflow.sources.tables import read_if_present
 
 # CSV with a header that keeps every value as it is: blanks at either end, and
 # quotes doubled as the CSV reader expects them.
@@ -120,3 +123,24 @@ def read_lake(spark: SparkSession, path: str) -> DataFrame:
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV files with a header, replacing the folder."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def current_lake(spark: SparkSession, path: str) -> str:
+    """The folder that holds the lake at ``path`` now: that of its last rewrite, or the lake's own."""
+    done = read_if_present(spark, "version bigint", f"{path.rstrip('/')}_rewrites/done")
+    latest = None if done is None else done.agg(F.max("version")).first()[0]
+    return path if latest is None else f"{path.rstrip('/')}_rewrites/lake_{latest}"
+
+
+def rewrite_lake(rows: DataFrame, path: str) -> str:
+    """Put ``rows`` in place of the lake at ``path``, in day partitions of few files each.
+
+    They go to a new folder beside it. One small file then names that folder
+    as the current one, so a stop at any time leaves a whole lake to read, and
+    the old files stay.
+    """
+    spark, version = rows.sparkSession, time.time_ns()
+    folder = f"{path.rstrip('/')}_rewrites/lake_{version}"
+    rows.hint("rebalance", *DAY_PARTITIONS).write.partitionBy(*DAY_PARTITIONS).parquet(folder)
+    spark.createDataFrame([(version,)], "version bigint").coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}_rewrites/done")
+    return folder
