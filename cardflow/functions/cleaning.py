@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # An optionally signed plain decimal: digits, then an optional point and fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # A number as a quote or rate may carry it: plain decimal, optional exponent.
-NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # H:MM or HH:MM, optionally followed by :SS.
-CLOCK_TIME = r"^([0-9]{1,2}):([0-9]{2})(:[0-9]{2})?$"
+CLOCK_TIME = r"^([0-9]{1,2}):([0-9]{2})(:[0-9]{2})?\z"
 
 
 def _col(c: ColumnOrName) -> Column:

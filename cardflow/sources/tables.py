@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cardflow.schemas import CARD_HISTORY, RECORD_COLUMNS, TABLE_SCHEMAS
+from cardflow.schemas import CARD_HISTORY, RECORD_COLUMNS, TABLE_SCHEMAS, WIRE_FIELDS
 from cardflow.session import apply_settings
 
 
@@ -42,26 +46,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return balance_partitions(df) if name in ("txn_messages", "rate_polls") else df
 
 
-def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the historical transaction file (CSV with a header) as all-text columns.
+def read_transactions_csv(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read transaction files (CSV with a header) as all-text columns.
 
-    Columns are matched by their wire names in the header, in any order, and
-    renamed to the engine's names; a missing column reads as null. Nothing is
-    inferred: every value stays text, and a blank cell is null.
+    Each file's columns are matched by the wire names in its own header, in any
+    order; a missing one reads as null. Text stays as it is, line breaks in
+    quoted cells included; an empty cell is null.
     """
-    from pyspark.sql import functions as F
-
-    from cardflow.schemas import WIRE_FIELDS
-
     apply_settings(spark)
-    raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
-    present = set(raw.columns)
-    return raw.select(
-        [
-            (raw[f"`{wire}`"] if wire in present else F.lit(None).cast("string")).alias(name)
-            for wire, name in WIRE_FIELDS
-        ]
+    lines = spark.read.text(list(paths), lineSep="\n").where("_metadata.file_block_start = 0").select(
+        "value", "_metadata.file_path", F.monotonically_increasing_id().alias("place")
     )
+    files: dict[str, list[str]] = {}
+    for row in lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header")).collect():  # a row for each file
+        files.setdefault(row["header"], []).append(row["file_path"])
+    records = spark.createDataFrame([], CARD_HISTORY)
+    for header, same in files.items():
+        # Told which ends its lines have, the reader leaves those within cells alone.
+        ends = "\r\n" if header.endswith("\r") else "\n"
+        names = next(csv.reader([header.removesuffix("\r")]))
+        raw = spark.read.schema(T.StructType([T.StructField(n, T.StringType()) for n in names]))
+        raw = raw.options(header=True, multiLine=True, escape='"', lineSep=ends).csv(same)
+        cell = lambda wire: F.nullif(F.col(f"`{wire}`"), F.lit("")) if wire in names else F.lit(None).cast("string")
+        records = records.unionByName(raw.select([cell(wire).alias(name) for wire, name in WIRE_FIELDS]))
+    return records
 
 
 def read_card_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,3 +49,13 @@ def test_feature_flags(spark):
 def test_parse_quote(spark):
     got = _one(spark, C.parse_quote, ["25,410.90", "-", "N/A", "24,372.16 ", "-0.5", None, "NaN"])
     assert got == [25410, None, None, 24372, 0, None, None]
+
+
+def test_a_time_ends_with_its_digits(spark):
+    from pyspark.sql import functions as F
+
+    from cardflow.functions.cleaning import event_time
+
+    times = spark.createDataFrame([("06:21",), ("06:21\n",)], "t string")
+    found = [r[0] for r in times.select(event_time(F.lit("2024"), F.lit("1"), F.lit("2"), "t")).collect()]
+    assert found[0] is not None and found[1] is None
