@@ -18,19 +18,20 @@ def encode_transactions(records: DataFrame) -> DataFrame:
     return records.select(F.to_json(F.struct(*fields)).cast("binary").alias("value"))
 
 
-def encode_rates(quotes: DataFrame, currency: str = "USD") -> DataFrame:
-    """Rate quotes as messages keyed by currency: ``{currency, rate, timestamp}``.
+def with_rate_message(quotes: DataFrame) -> DataFrame:
+    """Add ``key`` and ``value``: the quote as a message keyed by currency, ``{currency, rate, timestamp}``.
 
-    ``quotes`` carries ``rate`` and ``polled_at``; the timestamp is written as
-    zone-less ISO-8601 text.
+    ``quotes`` carries ``currency``, ``rate`` and ``polled_at``; the timestamp
+    is written as zone-less ISO-8601 text.
     """
-    cur = F.col("currency") if "currency" in quotes.columns else F.lit(currency)
-    body = F.struct(
-        cur.alias("currency"),
-        F.col("rate").alias("rate"),
-        F.date_format("polled_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
-    )
-    return quotes.select(cur.cast("binary").alias("key"), F.to_json(body).cast("binary").alias("value"))
+    body = F.struct("currency", "rate", F.date_format("polled_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"))
+    return quotes.withColumns({"key": F.col("currency").cast("binary"), "value": F.to_json(body).cast("binary")})
+
+
+def encode_rates(quotes: DataFrame, currency: str = "USD") -> DataFrame:
+    """Rate quotes as messages; those without a ``currency`` column are of ``currency``."""
+    named = quotes if "currency" in quotes.columns else quotes.withColumn("currency", F.lit(currency))
+    return with_rate_message(named).select("key", "value")
 
 
 def publish_messages(messages: DataFrame, path: str) -> None:
