@@ -75,7 +75,7 @@ def with_next(docs: DataFrame) -> tuple[DataFrame, Window]:
 
 
 def fingerprint_edits(
-    docs: DataFrame, anchors: Sequence[str] = COMMON_WORDS, chain: int = 2, reach: int = 8, least: float = 0.05
+    docs: DataFrame, anchors: Sequence[str] = COMMON_WORDS, chain: int = 2, reach: int = 8, least: float = 0.0
 ) -> DataFrame:
     """Fingerprint every document, and show how the fingerprint reacts to an edit.
 
@@ -84,9 +84,9 @@ def fingerprint_edits(
     follows the last. Fingerprints are the sorted spot signatures, so texts
     with equal words have equal ones.
 
-    Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    n_signatures``, and ``near_edited`` and ``near_next``: the likeness to the
-    edited text and to the next document. Null text counts as empty; empty
+    Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint``,
+    ``near_edited`` and ``near_next``: the likeness to the edited text and to the
+    next document (0 if it is under ``least``), and ``n_signatures``. Null text counts as empty; empty
     texts are alike. Rows with the same doc_id follow each other by text.
     """
     rows, order = with_next(docs)
@@ -108,8 +108,8 @@ def fingerprint_edits(
         .select(
             "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
             prints("own").alias("fingerprint"), prints("edited_own").alias("edited_fingerprint"),
-            F.size("own").alias("n_signatures"),
             likeness(F.col("own"), F.col("edited_own"), least).alias("near_edited"),
             likeness(F.col("own"), F.col("next_own"), least).alias("near_next"),
+            F.size("own").alias("n_signatures"),
         )
     )

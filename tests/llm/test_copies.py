@@ -86,3 +86,12 @@ def test_fingerprints_cover_texts_without_common_words(make_docs):
     found = [r.fingerprint for r in fingerprint_edits(make_docs(texts)).orderBy("doc_id").collect()]
     assert len(set(found[:61])) == 61 and found[61] == found[62]
     assert all(len(set(found[0].split()) - set(f.split())) <= 3 for f in found[1:61])
+
+
+def test_small_likeness_is_kept(spark, make_docs):
+    """Two texts made up for the test that share one signature among many."""
+    from cardflow.llm.spot_signatures import fingerprint_edits
+
+    text = lambda word: "the shared beginning. " + " ".join(f"the {word}{i} {word}{i}x" for i in range(60))
+    rows = fingerprint_edits(make_docs([text("a"), text("b")])).collect()
+    assert all(0 < r.near_next < 0.05 for r in rows)
