@@ -17,8 +17,8 @@ BLOCK_BYTES = 16 << 20
 CHUNK = 1 << 18
 # The hash of the end mark, which is also the context of a text's first word.
 END = xxh3_64_intdigest(b"\n")
-# A likelihood ratio is kept as its place on a logarithmic scale: PER_DECADE
-# steps for each power of ten, from 10**LOWEST on. Place 0 is a ratio of 0.
+# The weights are learned from a histogram of likelihood ratios on a logarithmic
+# scale: PER_DECADE steps for each power of ten, from 10**LOWEST on. Place 0 is a ratio of 0.
 PER_DECADE, LOWEST, PLACES, CONTEXTS = 50, -5, 1000, 32
 
 
@@ -96,52 +96,59 @@ def _answers(asked: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def _cells(pair: np.ndarray, context: np.ndarray, word: np.ndarray, size: int) -> np.ndarray:
-    """The context-frequency bucket and the place of the likelihood ratio of each token."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = np.log10(pair / context * (size / (word + 1)))
-        bucket = np.where(context > 0, np.log2(np.maximum(context, 1)).astype(int) + 1, 0).clip(0, CONTEXTS - 1)
-    place = np.where(pair > 0, np.rint((np.nan_to_num(ratio, neginf=0) - LOWEST) * PER_DECADE).clip(1, PLACES - 1), 0)
-    return bucket * PLACES + place.astype(int)
+def _odds(pair: np.ndarray, context: np.ndarray, word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's context-frequency bucket, and its bigram estimate as a multiple of the unigram one."""
+    seen = np.maximum(context, 1)
+    bucket = np.where(context > 0, np.log2(seen).astype(int) + 1, 0).clip(0, CONTEXTS - 1)
+    return bucket, pair / seen * (size / (word + 1))
+
+
+def _cells(bucket: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    """The place of each token in the histogram that the weights are learned from."""
+    place = np.rint((np.log10(np.where(ratio > 0, ratio, 1)) - LOWEST) * PER_DECADE).clip(1, PLACES - 1)
+    return bucket * PLACES + np.where(ratio > 0, place, 0).astype(int)
 
 
 def _measured(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-    """For each text, the base score and how many tokens fall in each cell; likewise once for the block, deleted."""
+    """For each text, the base score and the odds of its tokens; once for the block, a histogram of the deleted odds.
+
+    A token's odds are its bucket, then its ratio as a 32-bit float. Sorted,
+    they pack well; the sum over a text doesn't need their order.
+    """
     block, answers = Block(docs["text"]), answers.sort_values("bucket")
     words, pairs = (np.concatenate(answers[c].tolist()) for c in ("word_counts", "pair_counts"))
     total, n_docs = int(answers["total"].sum()), len(docs)
     size = total + int(answers["known"].sum()) + 1
     before, doc = np.roll(block.word_at, 1), np.repeat(np.arange(n_docs), block.lengths)
     train, known, base = docs["train"].to_numpy(bool), np.zeros(n_docs), np.zeros(n_docs)
-    cells, held = np.empty(len(doc), np.int64), np.zeros(CONTEXTS * PLACES, np.int64)
+    odds, held = np.empty(len(doc), np.uint64), np.zeros(CONTEXTS * PLACES, np.int64)
     for i in range(0, len(doc), CHUNK):
         part = slice(i, i + CHUNK)
         of, word, context, pair = doc[part], words[block.word_at[part]], words[before[part]], pairs[block.pair_at[part]]
-        cells[part] = of * (CONTEXTS * PLACES) + _cells(pair, context, word, size)
+        bucket, ratio = _odds(pair, context, word, size)
+        odds[part] = (bucket.astype(np.uint64) << np.uint64(32)) | ratio.astype(np.float32).view(np.uint32)
         first, last = of[0], of[-1] + 1
         known[first:last] += np.bincount(of - first, word > 0)
         base[first:last] += np.bincount(of - first, np.log10((word + 1) / size))
         seen = train[of]
-        held += np.bincount(_cells(pair[seen] - 1, context[seen] - 1, word[seen] - 1, size - 1), minlength=len(held))
-    cells, n = np.unique(cells, return_counts=True)
-    cuts = np.searchsorted(cells, np.arange(1, n_docs) * (CONTEXTS * PLACES))
+        deleted = _odds(pair[seen] - 1, context[seen] - 1, word[seen] - 1, size - 1)
+        held += np.bincount(_cells(*deleted), minlength=len(held))
+    ends = np.cumsum(block.lengths)
     out = pd.DataFrame({
         "doc_id": docs["doc_id"], "train": docs["train"], "n_tokens": block.lengths, "n_known": known.astype(np.int64),
         "train_tokens": total, "base_score": base,
-        "cells": np.split((cells % (CONTEXTS * PLACES)).astype(np.int32), cuts), "counts": np.split(n.astype(np.int32), cuts), "deleted": False,
+        "odds": [_packed(np.sort(odds[b - n : b])) for b, n in zip(ends, block.lengths)],
+        "deleted": False, "cells": None, "counts": None,
     })
     left = np.flatnonzero(held)
-    held = {"train": True, "train_tokens": total, "cells": left.astype(np.int32), "counts": held[left].astype(np.int32), "deleted": True}
+    held = {"train": True, "train_tokens": total, "odds": None, "cells": left.astype(np.int32), "counts": held[left].astype(np.int32), "deleted": True}
     return pd.concat([out.astype({"doc_id": object}), pd.DataFrame([held])], ignore_index=True)
 
 
-def _ratios(cells: np.ndarray) -> np.ndarray:
-    return np.where(cells % PLACES > 0, 10.0 ** ((cells % PLACES) / PER_DECADE + LOWEST), 0.0)
-
-
 def learn_weights(cells: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """The weight of the bigram estimate for each context-frequency bucket, by expectation-maximisation."""
-    weights, bucket, ratio = np.full(CONTEXTS, 0.5), cells // PLACES, _ratios(cells)
+    weights, bucket, place = np.full(CONTEXTS, 0.5), cells // PLACES, cells % PLACES
+    ratio = np.where(place > 0, 10.0 ** (place / PER_DECADE + LOWEST), 0.0)
     weights[0] = 0.0  # contexts that were never seen
     total = np.bincount(bucket, counts, CONTEXTS)
     for _ in range(rounds):
@@ -162,8 +169,8 @@ def score_texts(docs: DataFrame, train: Column, block_bytes: int = BLOCK_BYTES)
 
     Texts are dealt into blocks. A block asks for the corpus counts of its
     distinct words and word pairs, so frequent ones travel once per block, and
-    no task holds the model. All n-grams of all texts count. Ratios of the two
-    estimates are rounded to steps of 5%, which leaves an error under 0.01 a token.
+    no task holds the model. All n-grams of all texts count. Only the learning of
+    the weights rounds the ratios of the two estimates, to steps of 5%.
 
     Returns ``doc_id, train, n_tokens, n_known`` (tokens that training texts
     have), ``train_tokens, base_score`` (unigrams only) and ``score``. Null and
@@ -185,7 +192,7 @@ def score_texts(docs: DataFrame, train: Column, block_bytes: int = BLOCK_BYTES)
         dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
             _measured,
             f"doc_id {id_type}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
-            "cells array<int>, counts array<int>, deleted boolean",
+            "odds binary, deleted boolean, cells array<int>, counts array<int>",
         ),
         "language-model",
     )
@@ -196,13 +203,15 @@ def score_texts(docs: DataFrame, train: Column, block_bytes: int = BLOCK_BYTES)
     weights = learn_weights(held["cells"].to_numpy(int), held["n"].to_numpy(float))
 
     @F.pandas_udf("double")
-    def gain(cells: pd.Series, counts: pd.Series) -> pd.Series:
-        every = np.arange(CONTEXTS * PLACES)
-        w = weights[every // PLACES]
-        log = np.log10(w * _ratios(every) + 1 - w)
-        return pd.Series([float(log[c] @ n) for c, n in zip(cells, counts)], dtype=float)
+    def gain(packed: pd.Series) -> pd.Series:
+        def of(raw: bytes) -> float:
+            odds = _unpacked(raw)
+            w = weights[odds >> np.uint64(32)]
+            return float(np.log10(w * odds.astype(np.uint32).view(np.float32) + 1 - w).sum())
+
+        return packed.map(of).astype(float)
 
     return measured.where("not deleted").select(
         "doc_id", "train", "n_tokens", "n_known", "train_tokens", "base_score",
-        (F.col("base_score") + gain("cells", "counts")).alias("score"),
+        (F.col("base_score") + gain("odds")).alias("score"),
     )

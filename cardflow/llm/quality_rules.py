@@ -112,8 +112,8 @@ def judge_quality(
     The base rule drops texts of fewer than ten words, and those with over a
     fifth of the words inside repeated five-word windows. Null
     text has no words; documents with no language share a reference. Returns
-    a row for each document with the measures, ``base_failed``, ``char_distance,
-    word_distance`` (null where there's no reference) and ``kept``.
+    a row for each document with the measures, ``base_failed``, ``kept`` and
+    ``char_distance, word_distance`` (null where there's no reference).
     """
     measured = written(
         text_measures(docs).withColumn(
@@ -135,5 +135,5 @@ def judge_quality(
         .withColumn("word_distance", divergence(F.col("words"), F.col("lang_words")))
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strays, F.lit(False)))
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-                "char_distance", "word_distance", "kept")
+                "kept", "char_distance", "word_distance")
     )

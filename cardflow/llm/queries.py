@@ -54,8 +54,8 @@ def mix_repetitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix takes, beside its source's target."""
     rated = mixing.repetition_rates(_table(spark, sf_dir, "documents").select("doc_id", "source", "text"))
     return rated.select(
-        "doc_id", "source", "mix.size", "mix.source_size", "mix.target",
-        (F.col("mix.size") * F.col("mix.copies")).alias("taken"), "mix.copies",
+        "doc_id", "mix.size", "mix.source_size", "mix.target",
+        (F.col("mix.size") * F.col("mix.copies")).alias("taken"), "source", "mix.copies",
     )
 
 
@@ -91,8 +91,8 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in eight shards with equal mixtures of sources, row counts at most one apart."""
     shards = sharding.interleave_shards(_table(spark, sf_dir, "documents"))
     return shards.select(
-        "doc_id", "source", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "source",
     )
 
 

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cardflow.llm.classifier import FEATURES, fit_additive, score_quality, train_quality
-from cardflow.llm.language_model import score_texts
+from cardflow.llm.language_model import CONTEXTS, LOWEST, PER_DECADE, PLACES, learn_weights, score_texts
 from cardflow.llm.mixing import mix_sources, repetition_rates, source_targets
 from cardflow.llm.packing import best_fit, pack_sequences
 from cardflow.llm.personal_data import KINDS, candidates, find_personal_data, fixed_formats, mask_personal_data
@@ -86,6 +86,25 @@ def test_language_model_against_plain_counts(make_docs, odd_texts):
     held = rows[~rows["train"]]
     assert held["score"].sum() > held["base_score"].sum()
 
+    pairs = Counter((t[k - 1], t[k]) for i, t in enumerate(tokens) if i % 7 != 2 for k in range(len(t)))
+    size = total + known + 1
+
+    def odds(before, word, gone):
+        """Context bucket and ratio of the bigram estimate to the unigram one, without ``gone`` of the token's own counts."""
+        context = counts[before] - gone
+        ratio = (pairs[before, word] - gone) / max(context, 1) * (size - gone) / (counts[word] - gone + 1)
+        return context.bit_length(), ratio
+
+    place = lambda ratio: min(max(round((math.log10(ratio) - LOWEST) * PER_DECADE), 1), PLACES - 1) if ratio > 0 else 0
+    deleted = (odds(t[k - 1], t[k], 1) for i, t in enumerate(tokens) if i % 7 != 2 for k in range(len(t)))
+    cells = Counter(bucket * PLACES + place(ratio) for bucket, ratio in deleted)
+    weights = learn_weights(np.array(list(cells)), np.array(list(cells.values()), float))
+    assert len(weights) == CONTEXTS and weights[3] > 0
+    for r in rows.itertuples():
+        own = tokens[r.doc_id]
+        mixed = ((weights[b], q) for b, q in (odds(own[k - 1], own[k], 0) for k in range(len(own))))
+        assert math.isclose(r.score, r.base_score + sum(math.log10(w * q + 1 - w) for w, q in mixed), rel_tol=1e-6)
+
 
 def test_classifier_learns_an_interaction():
     rng = np.random.default_rng(2)
