@@ -26,12 +26,14 @@ NUMBER = re.compile(
 )
 AT = re.compile(r"@|[(\[{]\x20?(?:at|@)\x20?[)\]}]", re.I)
 DOT = r"(?:\.|\x20?[(\[{]\x20?(?:dot|\.)\x20?[)\]}]\x20?)"
+# Words joined by dots match as a whole even where no address follows, so that none is tried again from its middle.
 ADDRESS = re.compile(
-    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]++(?:{DOT}[A-Za-z0-9_%+-]++)*+\x20?(?:{AT.pattern})\x20?[A-Za-z0-9-]++(?:{DOT}[A-Za-z0-9-]++)*+", re.I
+    rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]++(?:{DOT}[A-Za-z0-9_%+-]++)*+"
+    rf"(?P<host>\x20?(?:{AT.pattern})\x20?[A-Za-z0-9-]++(?:{DOT}[A-Za-z0-9-]++)*+)?+", re.I
 )
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-# Characters before an identifier in which its two context words are read.
-CONTEXT = 80
+# Stands for an identifier among the context words of the next one.
+IDENTIFIER = "\0"
 
 
 def luhn(digits: str) -> bool:
@@ -77,6 +79,8 @@ def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int,
     def between(pattern: re.Pattern, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
         for (_, start), (end, _) in zip([(0, 0), *taken], [*taken, (len(text), 0)]):
             for m in pattern.finditer(text, start, max(start, end)):
+                if pattern is ADDRESS and not m["host"]:
+                    continue
                 # A word that goes on into a known span is part of it.
                 if m.end() < end or end == len(text) or not text[end - 1].isalnum():
                     yield m.span()
@@ -94,14 +98,24 @@ def candidates(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int,
 def mentions(text: str | None, spans: list[tuple[int, int, int]]) -> list[tuple]:
     """Every identifier with its lexical pattern: the two words before it.
 
-    Known spans have their kind. ``candidates``, which overlap none, have kind
-    null. Gives ``pattern, instance`` (a hash), ``kind, start, end``.
+    The identifier before it counts as one word, whatever it is, and no pattern
+    reaches back further; so all patterns of a text together are no longer than
+    the text. Known spans have their kind. ``candidates``, which overlap none,
+    have kind null. Gives ``pattern, instance`` (a hash), ``kind, start, end``.
     """
     if not text:
         return []
     found = [*((a, k, b) for a, k, b in spans), *((a, None, b) for a, b in candidates(text, spans))]
-    context = lambda a: " ".join(text[max(0, a - CONTEXT) : a].lower().split()[-2:])
-    return [(p, xxh64_intdigest(text[a:b].encode("utf-8", "surrogatepass")) - (1 << 63), k, a, b) for a, k, b in found if (p := context(a))]
+    out, before = [], 0
+    for a, k, b in sorted(found, key=lambda m: (m[0], m[2])):
+        words = text[before:a].lower().split()
+        if before and len(words) < 2:
+            words.insert(0, IDENTIFIER)
+        if words:
+            instance = xxh64_intdigest(text[a:b].encode("utf-8", "surrogatepass")) - (1 << 63)
+            out.append((" ".join(words[-2:]), instance, k, a, b))
+        before = max(before, b)
+    return out
 
 
 def scan(docs: DataFrame) -> DataFrame:

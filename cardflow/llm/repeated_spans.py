@@ -102,29 +102,31 @@ def drop_repeated_spans(docs: DataFrame, words: int = 25, piece: int = 13) -> Da
 
     Returns every row and column with the shorter ``text``, and a last column
     ``removed_chars`` (underscores added if the name is taken). Null and empty
-    texts stay as they are. ``doc_id`` identifies a text: rows repeated in full
-    count as one document.
+    texts stay as they are. Rows that repeat both doc_id and text count as one
+    document. Different texts under one doc_id are ordered by a hash of the
+    text; those without a doc_id come last.
     """
 
     def spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [passage_spans(t, words, piece) for t in batch["text"]]
             span, start, end = (np.concatenate(part) for part in zip(*found)) if found else passage_spans(None, words, piece)
-            ids = batch["doc_id"].repeat([len(f[0]) for f in found]).to_numpy()
-            yield pd.DataFrame({"span": span, "doc_id": ids, "start": start, "end": end})
+            of = batch[["doc_id", "text_key"]].loc[batch.index.repeat([len(f[0]) for f in found])]
+            yield of.assign(span=span, start=start, end=end)
 
-    runs = docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(
-        spans, f"span long, doc_id {dict(docs.dtypes)['doc_id']}, start int, end int"
+    text_key = F.hash("text")
+    runs = docs.select("doc_id", text_key.alias("text_key"), "text").mapInPandas(
+        spans, f"span long, doc_id {dict(docs.dtypes)['doc_id']}, text_key int, start int, end int"
     )
-    place = F.struct("doc_id", "start")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "start")
     repeated = written(
         runs.groupBy(F.col("span").alias("of")).agg(F.min(place).alias("first"), F.count("*").alias("n"))
         .where("n > 1").select("of", "first"),
         "repeated-spans",
     )
     later = (
-        runs.join(repeated, F.col("span") == F.col("of")).where(place != F.col("first"))
-        .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+        runs.join(repeated, F.col("span") == F.col("of")).where(~place.eqNullSafe(F.col("first")))
+        .groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     )
 
     @F.pandas_udf("string")
@@ -132,7 +134,8 @@ def drop_repeated_spans(docs: DataFrame, words: int = 25, piece: int = 13) -> Da
         return pd.Series([without(t, s) for t, s in zip(texts, gone)], dtype=object)
 
     removed = free_name(docs, "removed_chars")
-    joined = docs.join(written(later, "later-spans"), F.col("doc_id") == F.col("_doc"), "left")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (text_key == F.col("_key"))
+    joined = docs.join(written(later, "later-spans"), same, "left")
     return joined.withColumn("_short", shorten("text", "_spans")).select(
         *[F.col("_short").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns],
         F.coalesce(F.length("text") - F.length("_short"), F.lit(0)).alias(removed),

@@ -78,6 +78,25 @@ def _sharing(rows: DataFrame, cells: Column) -> DataFrame:
     return placed.join(shared, "cell", "left_semi").select(*rows.columns).distinct()
 
 
+def grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """``doc_id, text_key`` (a hash), ``fingerprint`` and ``group``, the lowest fingerprint that links lead to."""
+    prints = written(
+        docs.select("doc_id", F.xxhash64("text").alias("text_key"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")),
+        "simhash",
+    )
+    distinct = prints.select("fingerprint").distinct()
+    possible = written(_sharing(distinct, _cells_around(_bit_counts(F.col("fingerprint")))), "simhash-candidates")
+    around = possible.select("fingerprint", F.explode(_bits_around(F.col("fingerprint"))).alias("value"))
+    links = (
+        around.groupBy("value").agg(F.collect_list("fingerprint").alias("near"), F.min("fingerprint").alias("lowest"))
+        .where(F.size("near") > 1)
+        .select(F.explode("near").alias("fingerprint"), "lowest")
+    )
+    return prints.join(components(links), F.col("fingerprint") == F.col("node"), "left").select(
+        "doc_id", "text_key", "fingerprint", F.coalesce("component", "fingerprint").alias("group")
+    )
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """The group of near copies that each document belongs to.
 
@@ -94,25 +113,33 @@ def near_copies(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     No step lists the pairs within a group, so large groups cost no more than
     small ones. Null and empty texts share fingerprint 0. Returns ``doc_id,
-    fingerprint`` (long) and ``component_id``, the group's smallest doc_id.
+    fingerprint`` (long) and ``component_id``, the group's smallest doc_id; it
+    is null where the whole group has no doc_id.
     """
-    prints = written(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    possible = written(_sharing(distinct, _cells_around(_bit_counts(F.col("fingerprint")))), "simhash-candidates")
-    around = possible.select("first", F.explode(_bits_around(F.col("fingerprint"))).alias("value"))
-    links = (
-        around.groupBy("value").agg(F.collect_list("first").alias("near"), F.min("first").alias("lowest"))
-        .where(F.size("near") > 1)
-        .select(F.explode("near").alias("first"), "lowest")
-    )
-    groups = components(links)
-    named = distinct.join(groups, F.col("first") == F.col("node"), "left").select(
-        F.col("fingerprint").alias("of"), F.coalesce("component", "first").alias("component_id")
-    )
-    return prints.join(named, F.col("fingerprint") == F.col("of")).select("doc_id", "fingerprint", "component_id")
+    rows = grouped(docs, shingle_words)
+    first = rows.groupBy(F.col("group").alias("of")).agg(F.min("doc_id").alias("component_id"))
+    return rows.join(first, F.col("group") == F.col("of")).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """One document of each group: the one with the smallest doc_id."""
-    extra = near_copies(docs, shingle_words).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(written(extra, "copies"), F.col("doc_id") == F.col("_copy"), "left_anti")
+    """One row of each group of near copies: the one with the smallest doc_id.
+
+    Rows without a doc_id come last. Of different texts under one doc_id, a
+    hash of the text decides. Of rows repeated with doc_id and text, any one stays.
+    """
+    rows = written(grouped(docs, shingle_words), "near-copies")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = rows.groupBy(F.col("group").alias("of")).agg(F.min(place).alias("first"))
+    placed = rows.join(first, F.col("group") == F.col("of")).select(
+        F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), place.eqNullSafe(F.col("first")).alias("stays")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_key"))
+    kept = docs.join(written(placed.where("not stays").drop("stays"), "copies"), same, "left_anti")
+    repeated = written(
+        placed.where("stays").groupBy("_doc", "_key").agg(F.count("*").alias("n")).where("n > 1").drop("n"), "repeated-rows"
+    )
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, same, "left_anti").unionByName(
+        kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    )

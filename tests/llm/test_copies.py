@@ -43,6 +43,25 @@ def test_near_copies_match_all_pairs(make_docs, odd_texts):
     assert len(set(expected.values())) < len(odd_texts)
 
 
+def test_one_row_of_each_group_stays(spark, odd_texts):
+    one, two = odd_texts[10:12]
+    rows = [(1, one), (1, one), (2, one), (None, one), (3, two), (3, "Another text under the same id."), (None, two), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(((r.doc_id, r.text) for r in drop_near_copies(docs).collect()), key=str)
+    assert [r for r in found if r[1]] == sorted([(1, one), (3, two), (3, rows[5][1])], key=str) and len(found) == 4
+    groups = {(r.doc_id, r.component_id) for r in near_copies(docs).collect()}
+    assert groups == {(1, 1), (2, 1), (None, 1), (3, 3), (None, 3), (None, None)}
+
+
+def test_repeated_passages_under_repeated_ids(spark):
+    # Texts made up for the test.
+    own = [" ".join(f"w{i}x{j}" for j in range(60)) + "." for i in range(3)]
+    passage = " ".join(f"p{j}" for j in range(60)) + "."
+    rows = [(1, passage), (7, f"{own[0]} {passage}"), (7, f"{own[1]} {own[2]}"), (None, own[2]), (None, None)]
+    found = drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, (r.text or "").strip()) for r in found} == {(1, passage), (7, own[0]), (7, rows[2][1]), (None, "")}
+
+
 def test_repeated_passage_stays_once(make_docs):
     own = [" ".join(f"w{i}x{j}" for j in range(30)) + "." for i in range(6)]
     passage = " ".join(" ".join(f"p{i}q{j}" for j in range(11)) + "." for i in range(5))

@@ -1,6 +1,9 @@
 """Mixing, shards, packing, language model, quality and personal data."""
 
 import math
+import random
+import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,7 +13,7 @@ from cardflow.llm.classifier import FEATURES, fit_additive, score_quality, train
 from cardflow.llm.language_model import CONTEXTS, LOWEST, PER_DECADE, PLACES, learn_weights, score_texts
 from cardflow.llm.mixing import mix_sources, repetition_rates, source_targets
 from cardflow.llm.packing import best_fit, pack_sequences
-from cardflow.llm.personal_data import KINDS, candidates, find_personal_data, fixed_formats, mask_personal_data
+from cardflow.llm.personal_data import KINDS, candidates, find_personal_data, fixed_formats, mask_personal_data, mentions
 from cardflow.llm.quality_rules import divergence, judge_quality, repeated_window_words
 from cardflow.llm.sharding import interleave_shards
 
@@ -161,6 +164,41 @@ def test_fixed_formats():
     ]
 
 
+def test_fixed_formats_match_plain_patterns():
+    """Random texts of the characters that matter, against patterns without any care for speed."""
+    rng, digits = random.Random(9), lambda t: [int(c) for c in t if c in "0123456789"]
+
+    def luhn(d):
+        return sum(n if k % 2 == 0 else sum(divmod(2 * n, 10)) for k, n in enumerate(reversed(d))) % 10 == 0
+
+    plain = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda t: 12 <= len(digits(t)) <= 19 and luhn(digits(t))),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 9 <= len(digits(t)) <= 15),
+    ]
+    found = Counter()
+    for _ in range(20_000):
+        text = "".join(rng.choices(rng.choice(["01.", "a@.-1", "0123456789 -", "+123 ().-", "a1@.+ é"]), k=rng.randrange(40)))
+        spans = sorted((m.start(), k, m.end()) for k, (p, right) in enumerate(plain) for m in re.finditer(p, text) if right(m[0]))
+        assert fixed_formats(text) == spans
+        found.update(k for _, k, _ in spans)
+    assert min(found[k] for k in range(4)) > 50
+
+
+def test_patterns_hold_whole_words():
+    # Texts and numbers made up for the test.
+    long_word = "x" * 500
+    text = f"see {long_word} 12345 or 67890,13579"
+    assert [(m[0], text[m[3] : m[4]]) for m in mentions(text, [])] == [(f"see {long_word}", "12345"), ("\0 or", "67890"), ("\0 ,", "13579")]
+
+
+def test_spelled_out_dots_take_linear_time():
+    started = time.process_time()
+    assert mentions("a [dot] " * 100_000 + "@", []) == []
+    assert time.process_time() - started < 10
+
+
 def test_context_reveals_unseen_identifiers(make_docs):
     # Phone numbers made up for the test; those without a plus sign have no fixed format.
     known = [f"Please call me: +1 555 01{i:02d} 99{i:02d} or write." for i in range(20)]
