@@ -8,8 +8,6 @@ cap does on a topic.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,17 +21,14 @@ def read_file_stream(
 ) -> DataFrame:
     """Stream the Parquet files at ``path``.
 
-    ``path`` is a folder of landed files or one file; a single file is
-    streamed by filtering its folder on the file name.
+    ``path`` is a folder of landed files or one file, whatever its name.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet"):
-        folder, name = posixpath.split(path.rstrip("/"))
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
-    return reader.parquet(path)
+    # Spark streams a folder, or whatever a pattern matches. With {}, which stands for no text,
+    # the path is a pattern that matches only itself, be it a file or a folder.
+    return reader.parquet(path.rstrip("/") + "{}")
 
 
 # How many partitions a topic will ever have, at most. Keep it unchanged, or numbers repeat.

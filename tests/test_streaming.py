@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import messages, rates
 from cardflow.operators.curate import curate, dedupe_transactions
-from cardflow.schemas import LAKE_ROW_COLUMNS
+from cardflow.schemas import LAKE_ROW_COLUMNS, RATE_MESSAGES
 from cardflow.sources.sinks import read_lake
+from cardflow.sources.streams import read_file_stream
 from cardflow.sources.tables import read_table
 from cardflow.streaming.curation import CurationBatch, read_audit, run_curation
 from cardflow.streaming.rates import ingest_rate_stream, read_rate_history
@@ -52,6 +53,18 @@ def test_rate_stream_equals_batch(spark, sf_small, history):
     assert stream.exceptAll(batch).count() == 0 and batch.exceptAll(stream).count() == 0
 
 
+def test_table_stored_as_folder_or_file_streams_whole(spark, scratch):
+    quotes = [(i, None, None, b'{"currency": "USD"}') for i in range(7)]
+    rows = spark.createDataFrame(quotes, RATE_MESSAGES).withColumn("ingest_ts", F.timestamp_seconds("seq"))
+    rows.repartition(3).write.parquet(f"{scratch}/many/rate_messages.parquet")
+    pq.write_table(rows.toArrow(), f"{scratch}/rate_messages.parquet")
+    for n, path in enumerate([f"{scratch}/many/rate_messages.parquet", f"{scratch}/rate_messages.parquet"]):
+        stream = read_file_stream(spark, path, RATE_MESSAGES)
+        writer = stream.writeStream.option("path", f"{scratch}/out{n}").option("checkpointLocation", f"{scratch}/ck{n}")
+        writer.trigger(availableNow=True).start().awaitTermination()
+        assert sorted(r["seq"] for r in spark.read.schema(RATE_MESSAGES).parquet(f"{scratch}/out{n}").collect()) == list(range(7))
+
+
 def test_stream_equals_batch_across_batches_and_restart(spark, sf_small, history, scratch):
     landing = f"{scratch}/landing"
     paths = _land(landing, f"{sf_small}/txn_messages.parquet", 4)
