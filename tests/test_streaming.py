@@ -1,5 +1,6 @@
 import os
 import time
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import messages, rates
 from cardflow.operators.curate import curate, dedupe_transactions
+from cardflow.plans.streams import stream_latest_rates
 from cardflow.schemas import LAKE_ROW_COLUMNS, RATE_MESSAGES
 from cardflow.sources.sinks import read_lake
 from cardflow.sources.streams import read_file_stream
@@ -166,3 +168,9 @@ def test_reject_monitor_across_batches_equals_batch(spark, sf_small, scratch):
     )
     assert got.select("window_start", "messages", "rejected").exceptAll(want).count() == 0
     assert want.exceptAll(got.select("window_start", "messages", "rejected")).count() == 0
+
+
+def test_current_rates_from_a_folder_of_files(spark, scratch):
+    sent = [(n, datetime(2024, 1, 1, 0, n), b"USD", b'{"rate": %d}' % (25_000 + n)) for n in range(6)]
+    spark.createDataFrame(sent, RATE_MESSAGES).repartition(3).write.parquet(f"{scratch}/rate_messages.parquet")
+    assert [tuple(r) for r in stream_latest_rates(spark, scratch).select("currency", "rate", "seq").collect()] == [("USD", 25_005, 5)]
