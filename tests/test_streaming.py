@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from cardflow.operators import messages, rates
 from cardflow.operators.curate import curate, dedupe_transactions
-from cardflow.plans.streams import stream_latest_rates
-from cardflow.schemas import LAKE_ROW_COLUMNS, RATE_MESSAGES
+from cardflow.plans.streams import stream_latest_rates, stream_reject_monitor
+from cardflow.schemas import LAKE_ROW_COLUMNS, RATE_MESSAGES, TXN_MESSAGES
 from cardflow.sources.sinks import read_lake
 from cardflow.sources.streams import read_file_stream
 from cardflow.sources.tables import read_table
@@ -174,3 +174,11 @@ def test_current_rates_from_a_folder_of_files(spark, scratch):
     sent = [(n, datetime(2024, 1, 1, 0, n), b"USD", b'{"rate": %d}' % (25_000 + n)) for n in range(6)]
     spark.createDataFrame(sent, RATE_MESSAGES).repartition(3).write.parquet(f"{scratch}/rate_messages.parquet")
     assert [tuple(r) for r in stream_latest_rates(spark, scratch).select("currency", "rate", "seq").collect()] == [("USD", 25_005, 5)]
+
+
+def test_reject_monitor_counts_a_folder_of_files(spark, scratch):
+    # Made up for the test: every third message is broken.
+    sent = [(n, datetime(2024, 1, 1, n // 3), b"{}" if n % 3 else b"{") for n in range(6)]
+    spark.createDataFrame(sent, TXN_MESSAGES).repartition(3).write.parquet(f"{scratch}/txn_messages.parquet")
+    found = stream_reject_monitor(spark, scratch).select("window_start", "messages", "rejected").collect()
+    assert sorted(map(tuple, found)) == [(datetime(2024, 1, 1, 0), 3, 1), (datetime(2024, 1, 1, 1), 3, 1)]
