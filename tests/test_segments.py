@@ -76,3 +76,13 @@ def test_segment_drift_shares_sum_to_one(spark, sf_small):
             assert abs(r.share_change - (r.share - r.history_share)) < 1e-12
     history = {r.pseudo_user: r.history_share for r in rows}
     assert abs(sum(history.values()) - 1.0) < 1e-9 and set(history) <= {0, 1, 2, 3}
+
+
+def test_choosing_labelled_rows_parses_each_feature_once(spark):
+    columns = ", ".join(f"{c} string" for c in ("amount", "time", "errors", "is_fraud_label", "use_chip"))
+    features = segments.transaction_features(spark.createDataFrame([("$1.00", "10:00", None, "No", "Yes"), ("x", "10:00", None, "No", "No")], columns))
+    model = segments.SegmentModel({c: (0.0, 1.0) for c in segments.FEATURES}, [(float(n), 10.0, 1.0, 0.0) for n in range(4)])
+    chosen = model.assign(features).where("pseudo_user is not null")
+    assert [r["pseudo_user"] for r in chosen.collect()] == [1]
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan(chosen).count("amount#") <= plan(features).count("amount#") + 1
