@@ -71,6 +71,11 @@ def _bits_around(bits: Column) -> Column:
     return F.array(bits, *[bits.bitwiseXOR(F.lit(f)) for f in flips])
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """The rows, dealt out evenly: they are few and small, but each is about to become some fifty."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _sharing(rows: DataFrame, cells: Column) -> DataFrame:
     """The rows that have a cell in common with another row."""
     placed = rows.withColumn("cell", F.explode(cells))
@@ -84,9 +89,9 @@ def grouped(docs: DataFrame, shingle_words: int) -> DataFrame:
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), fingerprint(F.col("text"), shingle_words).alias("fingerprint")),
         "simhash",
     )
-    distinct = prints.select("fingerprint").distinct()
+    distinct = _spread(prints.select("fingerprint").distinct())
     possible = written(_sharing(distinct, _cells_around(_bit_counts(F.col("fingerprint")))), "simhash-candidates")
-    around = possible.select("fingerprint", F.explode(_bits_around(F.col("fingerprint"))).alias("value"))
+    around = _spread(possible).select("fingerprint", F.explode(_bits_around(F.col("fingerprint"))).alias("value"))
     links = (
         around.groupBy("value").agg(F.collect_list("fingerprint").alias("near"), F.min("fingerprint").alias("lowest"))
         .where(F.size("near") > 1)

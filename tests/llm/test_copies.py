@@ -4,6 +4,7 @@ import hashlib
 import random
 from itertools import combinations
 
+from cardflow.llm import simhash as by_simhash
 from cardflow.llm.components import components
 from cardflow.llm.repeated_spans import drop_repeated_spans
 from cardflow.llm.simhash import drop_near_copies, near_copies, simhash
@@ -114,3 +115,16 @@ def test_small_likeness_is_kept(spark, make_docs):
     text = lambda word: "the shared beginning. " + " ".join(f"the {word}{i} {word}{i}x" for i in range(60))
     rows = fingerprint_edits(make_docs([text("a"), text("b")])).collect()
     assert all(0 < r.near_next < 0.05 for r in rows)
+
+
+def test_fingerprints_are_compared_by_all_tasks(spark, monkeypatch):
+    tasks, sharing = [], by_simhash._sharing
+
+    def watched(rows, cells):
+        tasks.append(rows.rdd.getNumPartitions())
+        return sharing(rows, cells)
+
+    monkeypatch.setattr(by_simhash, "_sharing", watched)
+    docs = spark.createDataFrame([(n, f"text number {n}") for n in range(40)], "doc_id long, text string")
+    assert near_copies(docs).count() == 40
+    assert tasks == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
