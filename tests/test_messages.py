@@ -1,6 +1,9 @@
 import datetime as dt
+import time
+
 from pyspark.sql import functions as F
 
+from cardflow.functions.json_text import is_one_object
 from cardflow.operators import messages
 from cardflow.schemas import RECORD_COLUMNS, WIRE_FIELDS
 from cardflow.sources.encode import encode_transactions
@@ -84,3 +87,21 @@ def test_topic_records_become_numbered_messages(spark):
     out = number_messages(records)
     assert out.columns == ["seq", "ingest_ts", "key", "value"]
     assert [r.seq for r in out.orderBy("seq").collect()] == [0, 1, 1024, 1025, 2048, 2049]
+
+
+def test_the_shape_of_an_object_costs_less_than_three_parses(spark):
+    # Made up for the test: objects of one long text.
+    text = F.concat(F.lit('{"User": "'), F.repeat(F.col("id").cast("string"), 300), F.lit('"}'))
+    rows = spark.range(10_000, 60_000, 1, 4).select(text.alias("text")).persist()
+    assert rows.where(is_one_object(F.col("text"))).count() == 50_000
+
+    def seconds(column):
+        taken = []
+        for _ in range(3):
+            start = time.perf_counter()
+            rows.select(column).write.format("noop").mode("overwrite").save()
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds(is_one_object(F.col("text"))) < 3 * seconds(F.json_array_length(F.concat(F.lit("["), "text", F.lit("]"))))
+    rows.unpersist()
