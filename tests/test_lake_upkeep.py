@@ -2,16 +2,19 @@
 
 import datetime
 import os
+import uuid
 from decimal import Decimal
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cardflow.operators.curate import lake_base_rows
 from cardflow.operators.repair import repair_rows
 from cardflow.operators.reports import daily_summary
 from cardflow.schemas import DAY_PARTITIONS, LAKE_TXNS
+from cardflow.sources.catalog import publish_lake
 from cardflow.sources.report_table import Dashboard
-from cardflow.sources.sinks import current_lake, read_lake, rewrite_lake
+from cardflow.sources.sinks import current_lake, read_lake, rewrite_lake, write_batch_days, write_merged_batches
 from cardflow.sources.tables import read_table
 from cardflow.streaming.rates import QUOTE_SCHEMA
 
@@ -42,6 +45,22 @@ def test_only_changed_days_are_summed_again(spark, data_root, scratch):
     assert dashboard.refresh(spark, path).count() == 0
 
 
+def test_many_batches_share_the_folders_of_their_days(spark, data_root, scratch):
+    # Made up for the test: each row has a batch of its own.
+    lake = read_table(spark, os.path.join(data_root, "sf0.001"), "lake_txns").withColumn("batch_id", F.row_number().over(Window.orderBy("seq", "user_id")).cast("bigint")).checkpoint()
+    path, latest = f"{scratch}/lake", lake.count()
+    write_merged_batches(lake, path)
+    assert same(read_lake(spark, path), lake)
+    assert len(read_lake(spark, path).inputFiles()) == lake.select(*DAY_PARTITIONS).distinct().count() < latest
+    later = lake.where(F.col("batch_id") % 9 == 0).withColumn("batch_id", F.lit(latest + 1).cast("bigint"))
+    write_batch_days(later, path, latest + 1)
+    assert same(read_lake(spark, path, after=latest), later)
+    assert same(read_lake(spark, path, after=20), lake.where("batch_id > 20").unionByName(later))
+    name = f"lake_{uuid.uuid4().hex[:8]}"
+    publish_lake(spark, path, name, f"{name}_v", ("batch_id", *DAY_PARTITIONS))
+    assert same(spark.table(f"{name}_v"), lake.unionByName(later))
+
+
 def test_repair(spark, scratch):
     """Rows made up for the test; amounts worked out by hand."""
     at = lambda h: datetime.datetime(2024, 3, 5, h)
